@@ -9,6 +9,7 @@ watermark, because no lateness limit may drop a message.
 """
 
 import threading
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -145,16 +146,16 @@ class JoinedDailyTable:
             self._refresh()
 
 
-def run_until_either_ends(queries: list[StreamingQuery]) -> None:
-    """Wait until any query terminates, then stop the rest (the application ends
-    when either stream ends)."""
-    if not queries:
-        return
-    spark = queries[0].sparkSession
+def run_until_either_ends(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until any of ``queries`` terminates, then stop the rest: the
+    application ends when either stream ends. A failure of any query is raised."""
     try:
-        spark.streams.awaitAnyTermination()
+        while queries and all(q.isActive for q in queries):
+            time.sleep(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
