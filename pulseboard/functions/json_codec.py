@@ -18,10 +18,11 @@ A payload that is not a decodable JSON object gives null in every field.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.operators.sizing import spread
 from pulseboard.schemas import SALES_MESSAGE_FIELDS, TWEET_MESSAGE_FIELDS
 
 _INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -75,9 +76,11 @@ def field_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def typed_value(v: Column, kind: str) -> Column:
-    """Apply the typing rule of ``kind`` to one variant field."""
-    k = field_kind(v)
+def typed_value(v: Column, kind: str, k: Column | None = None) -> Column:
+    """Apply the typing rule of ``kind`` to one variant field whose JSON kind is
+    ``k`` (computed from ``v`` when not given)."""
+    if k is None:
+        k = field_kind(v)
     if kind == "string":
         return (
             F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
@@ -98,8 +101,38 @@ def variant_record(text: Column, fields: Sequence[tuple[str, str, str]]) -> Colu
     return F.from_json(text, schema)
 
 
+def with_variant_fields(df: DataFrame, payload: str, fields: Sequence[tuple[str, str, str]], keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus, per field i, its variant ``_v{i}`` and JSON kind
+    ``_k{i}``, and ``_ok`` (the payload is a JSON object).
+
+    Each step is its own projection: the payload is parsed once per row, not once
+    per field, because later steps reference the materialised columns.
+    """
+    text = spread(df).select(*keep, payload_text(F.col(payload)).alias("_text"))
+    parsed = text.select(*keep, is_json_object(F.col("_text")).alias("_ok"), variant_record(F.col("_text"), fields).alias("_rec"))
+    split = parsed.select(*keep, "_ok", *[F.col("_rec").getField(key).alias(f"_v{i}") for i, (key, _, _) in enumerate(fields)])
+    return split.select(
+        *keep, "_ok", *[c for i in range(len(fields)) for c in (F.col(f"_v{i}"), field_kind(F.col(f"_v{i}")).alias(f"_k{i}"))]
+    )
+
+
+def decode_messages(df: DataFrame, fields: Sequence[tuple[str, str, str]], keep: Sequence[str] = ("msg_offset",), payload: str = "payload") -> DataFrame:
+    """``keep`` columns plus the typed fields of each message; a payload that is not
+    a decodable JSON object gives null in every field, and its row stays."""
+    keep = list(keep)
+    v = with_variant_fields(df, payload, fields, keep)
+    return v.select(
+        *keep,
+        *[
+            F.when(F.col("_ok"), typed_value(F.col(f"_v{i}"), kind, F.col(f"_k{i}"))).alias(name)
+            for i, (_, name, kind) in enumerate(fields)
+        ],
+    )
+
+
 def decode_payload(payload: Column, fields: Sequence[tuple[str, str, str]]) -> list[Column]:
-    """Typed columns (named by the field list) decoded from a payload column."""
+    """Typed columns decoded from a payload column, as expressions (for small
+    inputs; ``decode_messages`` parses each payload once and is the fast path)."""
     text = payload_text(payload)
     ok = is_json_object(text)
     rec = variant_record(text, fields)

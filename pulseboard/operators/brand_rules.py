@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.operators.sizing import collect_bounded
+from pulseboard.schemas import BRAND_RULES
 
 # Rules with this priority or higher are the generic keyword fallbacks.
 FALLBACK_PRIORITY = 900
@@ -116,7 +117,9 @@ def matched_priorities(lower_text: Column, rules: list[BrandRule]) -> Column:
     flags = [F.when(rule_condition(lower_text, r), F.lit(r.priority).cast("int")) for r in ordered]
     if not flags:
         return F.array().cast("array<int>")
-    return F.filter(F.array(*flags), lambda p: p.isNotNull())
+    # array_except drops the nulls of non-matching rules and stays in generated
+    # code (a lambda filter would evaluate every rule interpreted).
+    return F.array_except(F.array(*flags), F.array(F.lit(None).cast("int")))
 
 
 def with_rule_match(
@@ -196,13 +199,15 @@ def validate_rules(rules_df: DataFrame) -> DataFrame:
 
 def load_rules(rules_df: DataFrame, validate: bool = True) -> list[BrandRule]:
     """Read a rule table for compilation. With ``validate`` (the default) a table
-    with any problem is refused, so no enrichment job starts on bad rules."""
+    with any problem is refused, so no enrichment job starts on bad rules.
+
+    The table is small and read behind a row bound."""
     if validate:
         problems = collect_bounded(validate_rules(rules_df), 10 * MAX_RULES, "rule problems")
         if problems:
             shown = "; ".join(f"{p['priority']}:{p['problem']}:{p['detail']}" for p in problems[:20])
             raise RuleTableError(f"{len(problems)} problem(s) in the brand rule table: {shown}")
-    rows = collect_bounded(rules_df, MAX_RULES, "brand_rules")
+    rows = collect_bounded(rules_df.select(*BRAND_RULES.fieldNames()), MAX_RULES, "brand_rules")
     rules = [
         BrandRule(
             priority=int(x["priority"]),

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.dates import parse_tweet_timestamp, utc_day
 from pulseboard.functions.json_codec import (
-    decode_payload,
+    decode_messages,
     encode_json,
-    field_kind,
     is_json_object,
     nan_to_null,
     payload_problem,
     payload_text,
     typed_value,
     variant_record,
+    with_variant_fields,
 )
 from pulseboard.schemas import SALES_MESSAGE_FIELDS, TWEET_MESSAGE_FIELDS
 from pulseboard.sources.tables import read_table
@@ -27,14 +27,14 @@ from pulseboard.sources.tables import read_table
 QUANTILE_ACCURACY = 10_000
 
 
-def decode_sales_messages(feed: DataFrame) -> DataFrame:
+def decode_sales_messages(feed: DataFrame, keep=("msg_offset",)) -> DataFrame:
     """msg_offset plus the ten typed sales fields; broken messages stay, all null."""
-    return feed.select("msg_offset", *decode_payload(F.col("payload"), SALES_MESSAGE_FIELDS))
+    return decode_messages(feed, SALES_MESSAGE_FIELDS, keep)
 
 
-def decode_tweet_messages(feed: DataFrame) -> DataFrame:
+def decode_tweet_messages(feed: DataFrame, keep=("msg_offset",)) -> DataFrame:
     """msg_offset plus the four typed tweet fields; broken messages stay, all null."""
-    return feed.select("msg_offset", *decode_payload(F.col("payload"), TWEET_MESSAGE_FIELDS))
+    return decode_messages(feed, TWEET_MESSAGE_FIELDS, keep)
 
 
 def json_decode_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,26 +72,19 @@ def tweet_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_errors(feed: DataFrame, fields) -> DataFrame:
     """Per topic and field: values present (not JSON null), bare NaN values, and
     other present values of the wrong kind, over the decodable messages."""
-    ok = decodable(feed)
-    rec = variant_record(payload_text(F.col("payload")), fields)
-    flags = []
-    for key, _, kind in fields:
-        v = rec.getField(key)
-        k = field_kind(v)
-        present = k.isNotNull() & (k != "VOID")
-        nan = k.isin("DOUBLE", "FLOAT") & F.isnan(F.try_variant_get(v, "$", "double"))
-        bad = present & ~nan & typed_value(v, kind).isNull()
-        flags.append((key, present, nan, bad))
+    # Decodable = valid UTF-8 and a JSON object; the object test comes with the parse.
+    checked = feed.withColumn("_utf8_ok", F.is_valid_utf8(F.col("payload").cast("string")))
+    v = with_variant_fields(checked, "payload", fields, ["topic", "_utf8_ok"]).where(F.col("_ok") & F.col("_utf8_ok"))
     sums = []
-    for i, (_, present, nan, bad) in enumerate(flags):
-        sums += [
-            F.count_if(present).alias(f"p{i}"),
-            F.count_if(nan).alias(f"n{i}"),
-            F.count_if(bad).alias(f"b{i}"),
-        ]
+    for i, (_, _, kind) in enumerate(fields):
+        val, k = F.col(f"_v{i}"), F.col(f"_k{i}")
+        present = k.isNotNull() & (k != "VOID")
+        nan = k.isin("DOUBLE", "FLOAT") & F.isnan(F.try_variant_get(val, "$", "double"))
+        bad = present & ~nan & typed_value(val, kind, k).isNull()
+        sums += [F.count_if(present).alias(f"p{i}"), F.count_if(nan).alias(f"n{i}"), F.count_if(bad).alias(f"b{i}")]
     # Counts are summed per topic first (map-side), then the one row per topic is
     # unpivoted into one row per field.
-    per_topic = ok.groupBy("topic").agg(*sums)
+    per_topic = v.groupBy("topic").agg(*sums)
     rows = F.array(
         *[
             F.struct(
@@ -100,7 +93,7 @@ def field_errors(feed: DataFrame, fields) -> DataFrame:
                 F.col(f"n{i}").alias("nan"),
                 F.col(f"b{i}").alias("bad_type"),
             )
-            for i, (key, _, _, _) in enumerate(flags)
+            for i, (key, _, _) in enumerate(fields)
         ]
     )
     long = per_topic.select("topic", F.explode(rows).alias("f")).select("topic", "f.*")
@@ -135,11 +128,8 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag(feed: DataFrame) -> DataFrame:
     """(msg_time, lag seconds) of tweet messages whose creation time parses."""
-    text = payload_text(F.col("payload"))
-    created = F.when(
-        is_json_object(text), typed_value(variant_record(text, TWEET_MESSAGE_FIELDS).getField("created_at"), "string")
-    )
-    timed = feed.select("msg_time", parse_tweet_timestamp(created).alias("parsed_at")).where(
+    decoded = decode_tweet_messages(feed, keep=("msg_time",))
+    timed = decoded.select("msg_time", parse_tweet_timestamp(F.col("created_at")).alias("parsed_at")).where(
         F.col("parsed_at").isNotNull()
     )
     return timed.select("msg_time", (F.unix_seconds("msg_time") - F.unix_seconds("parsed_at")).alias("lag"))

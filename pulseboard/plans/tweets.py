@@ -93,21 +93,25 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = spread(read_table(spark, data_dir, "tweet_rows").where(F.col("inbound") & F.col("text").isNotNull()))
     lowered = tweets.select(F.lower(F.col("text")).alias("_text_lower"))
     hits = lowered.select(matched_priorities(F.col("_text_lower"), rules).alias("_hits"))
-    per_rule = hits.select(F.explode("_hits").alias("priority"), F.array_min("_hits").alias("_won")).groupBy(
-        "priority"
-    ).agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("priority") == F.col("_won")).alias("won"))
-    no_match = hits.where(F.size("_hits") == 0).agg(F.count(F.lit(1)).alias("won"))
-    listed = rules_df.select("priority", "brand").join(per_rule, "priority", "left").select(
+    # One pass: every matched rule becomes a row; a tweet no rule matches becomes a
+    # single row with a null priority.
+    flagged = hits.select("_hits", F.array_min("_hits").alias("_won"))
+    exploded = flagged.select(F.explode_outer("_hits").alias("priority"), "_won")
+    per_rule = exploded.groupBy("priority").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count_if(F.col("priority").isNull() | (F.col("priority") == F.col("_won"))).alias("won"),
+    )
+    listed = rules_df.select("priority", "brand").join(per_rule.where(F.col("priority").isNotNull()), "priority", "left").select(
         "priority",
         "brand",
         F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
         F.coalesce("won", F.lit(0)).cast("bigint").alias("won"),
     )
-    unknown = no_match.select(
+    unknown = per_rule.where(F.col("priority").isNull()).select(
         F.lit(None).cast("int").alias("priority"),
         F.lit(UNKNOWN_BRAND).alias("brand"),
-        F.col("won").alias("matched"),
-        F.col("won"),
+        F.col("matched").cast("bigint").alias("matched"),
+        F.col("won").cast("bigint").alias("won"),
     )
     both = listed.unionByName(unknown)
     return both.withColumn("shadowed", F.col("matched") - F.col("won"))

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseboard.functions.json_codec import decode_sales_payload, decode_tweet_payload
 from pulseboard.operators.brand_rules import BrandRule
 from pulseboard.operators.sentiment import Lexicon
 from pulseboard.plans.facts import build_fact_sales, build_fact_tweets
+from pulseboard.plans.feeds import decode_sales_messages, decode_tweet_messages
 from pulseboard.plans.sales import sales_rollup
 from pulseboard.plans.tweets import complaint_rollup
 from pulseboard.streaming.sinks import ChangelogWriter, read_latest
@@ -27,14 +27,14 @@ from pulseboard.streaming.sinks import ChangelogWriter, read_latest
 
 def sales_facts_from_messages(messages: DataFrame, first_names: DataFrame) -> DataFrame:
     """fact_sales rows keyed by msg_offset: one per message, broken ones included."""
-    decoded = messages.select("msg_offset", *decode_sales_payload(F.col("payload")))
+    decoded = decode_sales_messages(messages)
     return build_fact_sales(decoded, first_names, key="msg_offset")
 
 
 def tweet_facts_from_messages(messages: DataFrame, lexicon: Lexicon, rules: list[BrandRule]) -> DataFrame:
     """fact_tweets rows keyed by msg_offset: inbound messages only, filtered before
     the enrichment; no deduplication."""
-    decoded = messages.select("msg_offset", *decode_tweet_payload(F.col("payload")))
+    decoded = decode_tweet_messages(messages)
     return build_fact_tweets(decoded, lexicon, rules, key=["msg_offset"])
 
 

@@ -5,6 +5,7 @@ import pytest
 from pulseboard.plans import facts, relate, sales, tweets
 from pulseboard.plans.reference_sql import sql_texts
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+from tests.conftest import data_dir
 
 JOBS = {
     "fact_sales_batch": facts.fact_sales_batch,
@@ -51,7 +52,9 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(sql_texts()))
-def test_job_matches_reference_sql(spark, sf001, name):
-    got_names, got_rows = spark_rows(JOBS[name](spark, sf001))
-    want_names, want_rows = duckdb_rows(sql_texts()[name], sf001)
-    assert_same_rows(got_names, got_rows, want_names, want_rows, name)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, scale, name):
+    folder = data_dir(scale)
+    got_names, got_rows = spark_rows(JOBS[name](spark, folder))
+    want_names, want_rows = duckdb_rows(sql_texts()[name], folder)
+    assert_same_rows(got_names, got_rows, want_names, want_rows, f"{name} at {scale}")
