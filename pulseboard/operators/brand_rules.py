@@ -7,15 +7,16 @@ found anywhere. The matching rule with the lowest priority wins, whatever the
 positions of the terms; no match gives (Unknown, Uncategorized).
 
 The rule table is data. It is validated, read once behind a row bound, and compiled
-into one ordered CASE WHEN expression: evaluation stops at the first matching rule,
-words are tested with a cheap substring check before their boundary regex, and the
-whole classification is a per-row projection -- no join and no shuffle, in batch or
-in a stream.
+into a few regular expressions: the terms are split into prefix-free families and
+each family becomes one trie-shaped pattern inside a zero-width lookahead, so one
+``regexp_extract_all`` scan of the text reports every term occurrence of that
+family (at most one per position, since no term of a family is a prefix of
+another). Terms map to their rules' priorities and the lowest wins. The cost grows
+with the text's length, not with the number of rules, and the classification is a
+per-row projection -- no join and no shuffle, in batch or in a stream.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,30 +51,75 @@ class BrandRule:
     regex: str | None = None
 
 
-def quote_literal(term: str) -> str:
-    """A Java regex matching ``term`` literally."""
-    return r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E"
-
-
-def words_pattern(words) -> str:
-    """Regex finding any of ``words`` with non-word characters (or the text's ends)
-    on both sides."""
-    alternatives = "|".join(quote_literal(w) for w in words)
-    return f"(?<!{_WORD_CHAR})(?:{alternatives})(?!{_WORD_CHAR})"
-
-
-def rule_condition(lower_text: Column, rule: BrandRule, anywhere_only: bool = False) -> Column:
-    """Boolean column: does ``rule`` match the already lower-cased text?"""
-    tests = [lower_text.contains(t) for t in rule.anywhere]
+def _pattern_char(ch: str) -> str:
+    return ch if ch.isascii() and ch.isalnum() else "\\x{%X}" % ord(ch)
+
+
+def prefix_free_families(terms) -> list[list[str]]:
+    """Split terms into families in which no term is a prefix of another."""
+    families: list[list[str]] = []
+    for t in sorted(set(terms), key=lambda x: (len(x), x)):
+        for fam in families:
+            if not any(t.startswith(o) or o.startswith(t) for o in fam):
+                fam.append(t)
+                break
+        else:
+            families.append([t])
+    return families
+
+
+def trie_pattern(terms) -> str:
+    """A regex matching exactly the given prefix-free terms, factored as a trie so
+    each text position is tested against distinct next characters only."""
+    root: dict = {}
+    for t in terms:
+        node = root
+        for ch in t:
+            node = node.setdefault(ch, {})
+
+    def emit(node: dict) -> str:
+        alts = [_pattern_char(ch) + emit(child) for ch, child in sorted(node.items())]
+        if not alts:
+            return ""
+        return alts[0] if len(alts) == 1 else "(?:" + "|".join(alts) + ")"
+
+    return emit(root)
+
+
+def _term_priorities(rules: list[BrandRule], kind: str) -> dict[str, list[int]]:
+    out: dict[str, set] = {}
+    for r in rules:
+        for t in getattr(r, kind):
+            out.setdefault(t, set()).add(r.priority)
+    return {t: sorted(p) for t, p in out.items()}
+
+
+# Scan patterns: anywhere terms at any position; words terms with no word character
+# right before or after them.
+_ANYWHERE_SCAN = "(?=(TERMS))"
+_WORDS_SCAN = f"(?=(?<!{_WORD_CHAR})(TERMS)(?!{_WORD_CHAR}))"
+
+
+def matched_priority_list(lower_text: Column, rules: list[BrandRule], anywhere_only: bool = False) -> Column:
+    """Array (with repeats) of the priorities of every rule matching an already
+    lower-cased text."""
+    kinds = [("anywhere", _ANYWHERE_SCAN)] + ([] if anywhere_only else [("words", _WORDS_SCAN)])
+    parts = []
+    for kind, scan in kinds:
+        index = _term_priorities(rules, kind)
+        if not index:
+            continue
+        lookup = F.create_map(*[x for t, ps in sorted(index.items()) for x in (F.lit(t), F.array(*[F.lit(p) for p in ps]))])
+        for family in prefix_free_families(index):
+            found = F.regexp_extract_all(lower_text, F.lit(scan.replace("TERMS", trie_pattern(family))), 1)
+            parts.append(F.flatten(F.transform(found, lambda t: F.try_element_at(lookup, t))))
     if not anywhere_only:
-        if rule.words:
-            may_hold = reduce(lambda a, b: a | b, [lower_text.contains(w) for w in rule.words])
-            tests.append(may_hold & lower_text.rlike(words_pattern(rule.words)))
-        if rule.regex is not None:
-            tests.append(lower_text.rlike(rule.regex))
-    if not tests:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, tests)
+        for r in rules:
+            if r.regex is not None:
+                parts.append(F.when(lower_text.rlike(r.regex), F.array(F.lit(r.priority))).otherwise(F.array().cast("array<int>")))
+    if not parts:
+        return F.array().cast("array<int>")
+    return F.coalesce(F.concat(*parts), F.array().cast("array<int>")) if len(parts) > 1 else F.coalesce(parts[0], F.array().cast("array<int>"))
 
 
 def _label(rule: BrandRule) -> Column:
@@ -93,15 +139,13 @@ def _no_match() -> Column:
 
 
 def first_match(lower_text: Column, rules: list[BrandRule], anywhere_only: bool = False) -> Column:
-    """Struct (priority, brand, category) of the winning rule, null when none matches."""
-    ordered = sorted(rules, key=lambda r: r.priority)
-    if not ordered:
+    """Struct (priority, brand, category) of the winning rule (lowest matching
+    priority) for an already lower-cased text; null when none matches."""
+    if not rules:
         return F.lit(None).cast("struct<priority:int,brand:string,category:string>")
-    expr = None
-    for rule in ordered:
-        cond = rule_condition(lower_text, rule, anywhere_only)
-        expr = F.when(cond, _label(rule)) if expr is None else expr.when(cond, _label(rule))
-    return expr
+    labels = F.create_map(*[x for r in sorted(rules, key=lambda b: b.priority) for x in (F.lit(r.priority), _label(r))])
+    winner = F.array_min(matched_priority_list(lower_text, rules, anywhere_only))
+    return F.try_element_at(labels, winner)
 
 
 def classify(text: Column, rules: list[BrandRule]) -> Column:
@@ -111,15 +155,8 @@ def classify(text: Column, rules: list[BrandRule]) -> Column:
 
 
 def matched_priorities(lower_text: Column, rules: list[BrandRule]) -> Column:
-    """Array of the priorities of every rule matching an already lower-cased text
-    (every rule is tested; no short cut)."""
-    ordered = sorted(rules, key=lambda r: r.priority)
-    flags = [F.when(rule_condition(lower_text, r), F.lit(r.priority).cast("int")) for r in ordered]
-    if not flags:
-        return F.array().cast("array<int>")
-    # array_except drops the nulls of non-matching rules and stays in generated
-    # code (a lambda filter would evaluate every rule interpreted).
-    return F.array_except(F.array(*flags), F.array(F.lit(None).cast("int")))
+    """Distinct priorities of every rule matching an already lower-cased text."""
+    return F.array_distinct(matched_priority_list(lower_text, rules))
 
 
 def with_rule_match(
