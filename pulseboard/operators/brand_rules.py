@@ -17,7 +17,7 @@ per-row projection -- no join and no shuffle, in batch or in a stream.
 """
 
 from dataclasses import dataclass
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.operators.sizing import collect_bounded
@@ -198,40 +198,36 @@ def validate_rules(rules_df: DataFrame) -> DataFrame:
     """Every problem of a rule table, one row per problem: (priority, problem, detail).
 
     duplicate_priority, null_field and no_terms concern a whole rule (detail null);
-    not_lower and blank_term name the term; bad_regex names the pattern.
+    not_lower and blank_term name the term; bad_regex names the pattern. One scan of
+    the table: each rule yields its list of problems, which is then exploded.
     """
-    r = rules_df.select("priority", "brand", "category", "anywhere", "words", "regex")
     none = F.lit(None).cast("string")
-
-    shared = r.where(F.col("priority").isNotNull()).groupBy("priority").count().where("count > 1")
-    duplicate = r.join(shared.select("priority"), "priority", "left_semi").select(
-        "priority", F.lit("duplicate_priority").alias("problem"), none.alias("detail")
-    )
-    null_field = r.where(
-        F.col("priority").isNull() | F.col("brand").isNull() | F.col("category").isNull()
-    ).select("priority", F.lit("null_field").alias("problem"), none.alias("detail"))
-    empty_terms = (F.coalesce(F.size("anywhere"), F.lit(0)) <= 0) & (F.coalesce(F.size("words"), F.lit(0)) <= 0)
-    no_terms = r.where(empty_terms & F.col("regex").isNull()).select(
-        "priority", F.lit("no_terms").alias("problem"), none.alias("detail")
-    )
-    terms = r.select(
-        "priority",
-        F.explode(F.concat(F.coalesce("anywhere", F.array().cast("array<string>")),
-                           F.coalesce("words", F.array().cast("array<string>")))).alias("term"),
-    ).where(F.col("term").isNotNull())
-    not_lower = terms.where(F.col("term") != F.lower("term")).select(
-        "priority", F.lit("not_lower").alias("problem"), F.col("term").alias("detail")
-    )
-    blank = terms.where((F.col("term") == "") | F.col("term").rlike(r"(?U)^\s|\s$")).select(
-        "priority", F.lit("blank_term").alias("problem"), F.col("term").alias("detail")
+    empty = F.array().cast("array<string>")
+    shared = F.when(
+        F.col("priority").isNotNull(), F.count(F.lit(1)).over(Window.partitionBy("priority"))
+    ).otherwise(F.lit(0))
+    r = rules_df.select("priority", "brand", "category", "anywhere", "words", "regex", shared.alias("_shared"))
+
+    def problem(cond: Column, kind: str, detail: Column = none) -> Column:
+        return F.when(cond, F.struct(F.lit(kind).alias("problem"), detail.alias("detail")))
+
+    terms = F.filter(F.concat(F.coalesce("anywhere", empty), F.coalesce("words", empty)), lambda t: t.isNotNull())
+    no_terms = (
+        (F.coalesce(F.size("anywhere"), F.lit(0)) <= 0)
+        & (F.coalesce(F.size("words"), F.lit(0)) <= 0)
+        & F.col("regex").isNull()
     )
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("regex"))
-    bad_regex = r.where(F.col("regex").isNotNull() & compiled.isNull()).select(
-        "priority", F.lit("bad_regex").alias("problem"), F.col("regex").alias("detail")
+    rule_level = F.array(
+        problem(F.col("_shared") > 1, "duplicate_priority"),
+        problem(F.col("priority").isNull() | F.col("brand").isNull() | F.col("category").isNull(), "null_field"),
+        problem(no_terms, "no_terms"),
     )
-    return duplicate.unionByName(null_field).unionByName(no_terms).unionByName(not_lower).unionByName(
-        blank
-    ).unionByName(bad_regex)
+    not_lower = F.transform(terms, lambda t: problem(t != F.lower(t), "not_lower", t))
+    blank = F.transform(terms, lambda t: problem((t == "") | t.rlike(r"(?U)^\s|\s$"), "blank_term", t))
+    bad_regex = F.array(problem(F.col("regex").isNotNull() & compiled.isNull(), "bad_regex", F.col("regex")))
+    found = F.filter(F.concat(rule_level, not_lower, blank, bad_regex), lambda x: x.isNotNull())
+    return r.select("priority", F.explode(found).alias("_p")).select("priority", "_p.problem", "_p.detail")
 
 
 def load_rules(rules_df: DataFrame, validate: bool = True) -> list[BrandRule]:

@@ -85,7 +85,20 @@ def brand_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFram
     needed: corr = Sxy / sqrt(Sxx * Syy) from sums over those days plus the
     revenue-side totals. A constant series (zero spread) gives null.
     """
-    days = complaints_vs_revenue(spark, data_dir).where(F.col("revenue").isNotNull()).select("day", "revenue")
+    facts = fact_tweets(spark, data_dir).where(F.col("parsed_at").isNotNull())
+    brand_days = facts.groupBy("brand", utc_day(F.col("parsed_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("tweets"),
+        F.count_if(F.col("sentiment_label") == "Negative").alias("x"),
+    )
+    # The day totals are sums over the brand-day table, so the tweets are read and
+    # enriched once: both uses share one shuffle, which Spark reuses.
+    day_totals = brand_days.groupBy("day").agg(F.sum("tweets").alias("tweets"))
+    days = (
+        daily_revenue(spark, data_dir)
+        .join(day_totals, "day", "inner")
+        .where(F.col("revenue").isNotNull())
+        .select("day", "revenue")
+    )
     totals = days.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("revenue").alias("sy"),
@@ -93,10 +106,6 @@ def brand_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFram
         F.min("revenue").alias("min_y"),
         F.max("revenue").alias("max_y"),
     ).withColumn("_one", F.lit(1))
-    facts = fact_tweets(spark, data_dir).where(F.col("parsed_at").isNotNull())
-    brand_days = facts.groupBy("brand", utc_day(F.col("parsed_at")).alias("day")).agg(
-        F.count_if(F.col("sentiment_label") == "Negative").alias("x")
-    )
     on_days = brand_days.join(days, "day", "inner").withColumnRenamed("revenue", "y")
     per_brand = on_days.groupBy("brand").agg(
         F.sum("x").alias("sx"),

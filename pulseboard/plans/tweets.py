@@ -151,10 +151,10 @@ def unparsed_tweet_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweet ids held by two or more rows: copies, and distinct versions among them."""
     rows = read_table(spark, data_dir, "tweet_rows")
-    # One shuffle on tweet_id serves both groupings: the per-version grouping keys
-    # include tweet_id, so the second aggregation needs no exchange of its own.
-    clustered = rows.repartition("tweet_id")
-    versions = clustered.groupBy(*TWEET_ROWS.fieldNames()).agg(F.count(F.lit(1)).alias("_n"))
+    # Two partially aggregated groupings: identical copies combine inside each task
+    # before the first shuffle, and a hot id's versions combine per task before the
+    # second, so no single id lands whole on one reducer.
+    versions = rows.groupBy(*TWEET_ROWS.fieldNames()).agg(F.count(F.lit(1)).alias("_n"))
     per_id = versions.groupBy("tweet_id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
     return per_id.where(F.col("copies") >= 2).select("tweet_id", F.col("copies").cast("bigint"), "versions")
 

@@ -67,19 +67,22 @@ def read_topic_stream(
     source: TopicSource,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A topic as a stream from its earliest message.
 
     The intake of each micro-batch is capped by ``max_offsets_per_trigger`` on Kafka
     and by ``max_files_per_trigger`` on a landed folder, so a backlog drains in
-    bounded steps instead of one huge batch.
+    bounded steps instead of one huge batch. On Kafka, ``min_partitions`` splits the
+    offset ranges of few topic partitions over more tasks, so a topic with one
+    partition still enriches on many cores.
     """
     if source.folder is not None:
         reader = spark.readStream.schema(TOPIC_MESSAGES)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(source.folder)
-    opts = kafka_options(source, maxOffsetsPerTrigger=max_offsets_per_trigger)
+    opts = kafka_options(source, maxOffsetsPerTrigger=max_offsets_per_trigger, minPartitions=min_partitions)
     return _kafka_envelope(spark.readStream.format("kafka").options(**opts).load())
 
 

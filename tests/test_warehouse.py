@@ -32,3 +32,17 @@ def test_batch_sink_tags_by_query_and_batch(spark):
     except Exception:
         pass  # no database: only the replace step is observed
     assert calls == [["sales:3"]]
+
+
+def test_kafka_topic_options():
+    from pulseboard.sources.topics import TopicSource, kafka_options
+
+    opts = kafka_options(TopicSource("cs_tweets", bootstrap_servers="broker:9092"), maxOffsetsPerTrigger=30, minPartitions=64)
+    assert opts == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "cs_tweets",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "30",
+        "minPartitions": "64",
+    }
