@@ -169,3 +169,50 @@ def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFra
         F.count(F.lit(1)).alias("tweets"), F.approx_count_distinct("author_id", DISTINCT_RSD).alias("_est")
     )
     return g.select("day", "tweets", F.least(F.col("_est"), F.col("tweets")).alias("authors"))
+
+
+# Percentile accuracy for reply latencies.
+LATENCY_ACCURACY = 10_000
+
+
+def reply_latency_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast inbound tweets get their first reply, per brand.
+
+    Replies are outbound tweets pointing at an inbound tweet. They are first reduced
+    to one row per answered tweet id (the earliest reply, partially aggregated), so
+    the join with the inbound tweets is one-to-one on the answered id -- no
+    many-to-many join, and a handle writing a large share of replies is combined
+    inside each task. Per brand: inbound tweets with a parsed time, how many were
+    answered, the answered share, approximate median and 90th percentile of the
+    first-reply delay in minutes, and the share answered within an hour.
+    """
+    lexicon, rules = tweet_lookups(spark, data_dir)
+    rows = read_table(spark, data_dir, "tweet_rows")
+    inbound = build_fact_tweets(rows, lexicon, rules).where(
+        F.col("parsed_at").isNotNull() & F.col("tweet_id").isNotNull()
+    ).select("tweet_id", "brand", "parsed_at")
+    replies = rows.where(
+        (~F.col("inbound")) & F.col("in_response_to_tweet_id").isNotNull()
+    ).select(
+        F.col("in_response_to_tweet_id").cast("string").alias("tweet_id"),
+        parse_tweet_timestamp(F.col("created_at")).alias("reply_at"),
+    ).where(F.col("reply_at").isNotNull())
+    first_reply = replies.groupBy("tweet_id").agg(F.min("reply_at").alias("first_reply_at"))
+    joined = inbound.join(first_reply, "tweet_id", "left").withColumn(
+        "delay_min", (F.unix_seconds("first_reply_at") - F.unix_seconds("parsed_at")) / F.lit(60.0)
+    )
+    g = joined.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("tweets"),
+        F.count("first_reply_at").alias("answered"),
+        F.percentile_approx("delay_min", [0.5, 0.9], LATENCY_ACCURACY).alias("_q"),
+        F.count_if(F.col("delay_min") <= 60).alias("_within_hour"),
+    )
+    return g.select(
+        "brand",
+        "tweets",
+        "answered",
+        (F.col("answered") / F.col("tweets")).alias("answered_share"),
+        F.col("_q")[0].alias("p50_minutes"),
+        F.col("_q")[1].alias("p90_minutes"),
+        F.when(F.col("answered") > 0, F.col("_within_hour") / F.col("answered")).alias("within_hour_share"),
+    )

@@ -2,9 +2,11 @@
 tables, exact round trips, or the exact statistic they approximate."""
 
 import collections
+import datetime
 import json
 import math
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -230,3 +232,43 @@ def test_approx_distinct_within_tolerance(spark, sf001):
 
 def test_shipped_rules_are_clean(spark, sf001):
     assert tweets.rules_validation(spark, sf001).count() == 0
+
+
+TWEET_TIME = re.compile(r"(?i:mon|tue|wed|thu|fri|sat|sun) [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}")
+
+
+def python_tweet_time(value):
+    if value is None or not TWEET_TIME.fullmatch(value):
+        return None
+    try:
+        return datetime.datetime.strptime(value[4:], "%b %d %H:%M:%S %z %Y").timestamp()
+    except ValueError:
+        return None
+
+
+def test_reply_latency_matches_brute_force(spark, sf001):
+    inbound = [
+        (r["tweet_id"], r["brand"], r["parsed_at"].replace(tzinfo=datetime.timezone.utc).timestamp())
+        for r in tweets.fact_tweets(spark, sf001).where("parsed_at IS NOT NULL AND tweet_id IS NOT NULL").collect()
+    ]
+    first = {}
+    for r in feed_rows(sf001, "tweet_rows"):
+        if r["inbound"] is False and r["in_response_to_tweet_id"] is not None:
+            t = python_tweet_time(r["created_at"])
+            if t is not None:
+                key = str(r["in_response_to_tweet_id"])
+                first[key] = min(first.get(key, t), t)
+    per_brand = collections.defaultdict(list)
+    for tid, brand, at in inbound:
+        per_brand[brand].append((first[tid] - at) / 60.0 if tid in first else None)
+    got = {r["brand"]: r for r in tweets.reply_latency_by_brand(spark, sf001).collect()}
+    assert set(got) == set(per_brand)
+    for brand, delays in per_brand.items():
+        r = got[brand]
+        answered = [d for d in delays if d is not None]
+        assert r["tweets"] == len(delays) and r["answered"] == len(answered), brand
+        if answered:
+            assert math.isclose(r["within_hour_share"], sum(d <= 60 for d in answered) / len(answered))
+            assert _rank_ok(answered, r["p50_minutes"], 0.5) and _rank_ok(answered, r["p90_minutes"], 0.9), brand
+        else:
+            assert r["p50_minutes"] is None and r["within_hour_share"] is None
