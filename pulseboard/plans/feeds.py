@@ -13,12 +13,10 @@ from pulseboard.functions.dates import parse_tweet_timestamp, utc_day
 from pulseboard.functions.json_codec import (
     decode_messages,
     encode_json,
-    is_json_object,
     nan_to_null,
     payload_problem,
     payload_text,
     typed_value,
-    variant_record,
     with_variant_fields,
 )
 from pulseboard.schemas import SALES_MESSAGE_FIELDS, TWEET_MESSAGE_FIELDS

@@ -108,8 +108,9 @@ def hourly_brand_complaints(tweet_facts: DataFrame) -> DataFrame:
 class JoinedDailyTable:
     """Keeps the day-by-day join of the two daily rollups current: after every
     micro-batch of either stream the batch's changes are logged and the joined
-    table is rebuilt from both logs. Both callbacks run in one driver process, so a
-    lock serialises the refreshes."""
+    table is rebuilt from both logs, as a new snapshot version (nothing is deleted;
+    ``read_joined`` gives the newest version). Both callbacks run in one driver
+    process, so a lock serialises the refreshes."""
 
     def __init__(self, spark: SparkSession, sales_log: str, tweets_log: str, target: str):
         self.spark = spark
@@ -133,7 +134,8 @@ class JoinedDailyTable:
         )
         complaints = read_latest(self.spark, self.tweets.target, ["day"]).select("day", "tweets", "complaints")
         joined = revenue.join(complaints, "day", "inner")
-        joined.write.mode("overwrite").parquet(self.target)
+        self._version = max(time.time_ns(), getattr(self, "_version", 0) + 1)
+        joined.write.parquet(f"{self.target.rstrip('/')}/version={self._version}")
 
     def sales_sink(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
@@ -146,6 +148,14 @@ class JoinedDailyTable:
             self._refresh()
 
 
+def read_joined(spark: SparkSession, target: str) -> DataFrame:
+    """The newest snapshot of a joined daily table."""
+    snapshots = spark.read.parquet(target)
+    newest = snapshots.agg(F.max("version").alias("version"))
+    # The newest version is one aggregate row, so broadcasting it is size-safe.
+    return snapshots.join(F.broadcast(newest), "version", "inner").drop("version")
+
+
 def run_until_either_ends(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until any of ``queries`` terminates, then stop the rest: the
     application ends when either stream ends. A failure of any query is raised."""

@@ -2,7 +2,6 @@
 
 import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.functions.dates import parse_order_date, parse_tweet_timestamp, utc_day
