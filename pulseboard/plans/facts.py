@@ -12,7 +12,7 @@ by month so date-bounded readers prune whole folders.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.dates import parse_order_date, parse_tweet_timestamp
+from pulseboard.functions.dates import parse_order_date, parse_tweet_timestamp, utc_day
 from pulseboard.functions.text import sentiment_label
 from pulseboard.operators.brand_rules import (
     BrandRule,
@@ -156,9 +156,9 @@ def enrich_all_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_fact_tweets(facts: DataFrame, target: str, mode: str = "append") -> None:
-    """Write fact_tweets as Parquet partitioned by month of parsed_at (yyyy-MM)."""
+    """Write fact_tweets as Parquet partitioned by the UTC month of parsed_at (yyyy-MM)."""
     (
-        facts.withColumn("parsed_month", F.date_format(F.col("parsed_at"), "yyyy-MM"))
+        facts.withColumn("parsed_month", F.date_format(utc_day(F.col("parsed_at")), "yyyy-MM"))
         .write.mode(mode)
         .partitionBy("parsed_month")
         .parquet(target)

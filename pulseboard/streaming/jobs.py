@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulseboard.functions.dates import utc_day
 from pulseboard.operators.brand_rules import BrandRule
 from pulseboard.operators.sentiment import Lexicon
 from pulseboard.plans.facts import build_fact_sales, build_fact_tweets
@@ -25,6 +26,16 @@ from pulseboard.plans.tweets import complaint_rollup
 from pulseboard.streaming.sinks import ChangelogWriter, read_latest
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir`` (read from
+    the session), under which stream checkpoints and work tables belong. Refuses
+    to guess one: a machine-local folder would not survive a lost executor."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+    return root.rstrip("/")
+
+
 def sales_facts_from_messages(messages: DataFrame, first_names: DataFrame) -> DataFrame:
     """fact_sales rows keyed by msg_offset: one per message, broken ones included."""
     decoded = decode_sales_messages(messages)
@@ -81,9 +92,10 @@ def start_batch_stream(
 
 
 def with_parsed_month(facts: DataFrame) -> DataFrame:
-    """Add year and month of parsed_at, the partition keys of the tweet table
-    (null for tweets whose time does not parse)."""
-    return facts.withColumn("year", F.year("parsed_at")).withColumn("month", F.month("parsed_at"))
+    """Add the UTC year and month of parsed_at, the partition keys of the tweet
+    table (null for tweets whose time does not parse)."""
+    day = utc_day(F.col("parsed_at"))
+    return facts.withColumn("year", F.year(day)).withColumn("month", F.month(day))
 
 
 def daily_sales_updates(sales_facts: DataFrame) -> DataFrame:

@@ -128,3 +128,8 @@ def test_tweet_stream_equals_batch_and_resumes(spark, scratch):
     assert sorted(r["msg_offset"] for r in got.collect()) == [0, 2, 5, 6]
     labels = {r["msg_offset"]: (r["brand"], r["sentiment_label"]) for r in got.collect()}
     assert labels == {0: ("Acme", "Negative"), 2: ("Acme", "Positive"), 5: ("Unknown", "Neutral"), 6: ("Acme", "Negative")}
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert jobs.checkpoint_root(spark) == configured.rstrip("/")
