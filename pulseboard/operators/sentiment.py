@@ -48,11 +48,10 @@ class Lexicon:
         return cls(kinds["polarity"], kinds["intensifier"], kinds["negator"])
 
 
-def _lookup(weights: dict, key: Column) -> Column:
-    if not weights:
-        return F.lit(None).cast("double")
-    table = F.create_map(*[F.lit(x) for kv in sorted(weights.items()) for x in kv])
-    return F.try_element_at(table, key)
+def _roles(lexicon: Lexicon) -> dict:
+    """word -> (polarity, intensifier factor, negator weight), nulls where absent."""
+    words = set(lexicon.polarity) | set(lexicon.intensifier) | set(lexicon.negator)
+    return {w: (lexicon.polarity.get(w), lexicon.intensifier.get(w), lexicon.negator.get(w)) for w in sorted(words)}
 
 
 def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
@@ -60,10 +59,19 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
 
     One left-to-right fold over the tokens: the state carries the running sum and
     count and the roles of the previous two tokens, so each token is looked up once
-    and the tokenizer runs once per row.
+    and the tokenizer runs once per row. A hash-set membership test comes before the
+    lookup, so tokens outside the lexicon (most of them) cost one probe.
     """
     tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
     none = F.lit(None).cast("double")
+    roles = _roles(lexicon)
+    role_type = "struct<p:double,f:double,n:double>"
+    if roles:
+        table = F.create_map(
+            *[x for w, (p, f, n) in roles.items() for x in (F.lit(w), F.struct(
+                F.lit(p).cast("double").alias("p"), F.lit(f).cast("double").alias("f"), F.lit(n).cast("double").alias("n")
+            ))]
+        )
     start = F.struct(
         F.lit(0.0).alias("total"),
         F.lit(0).alias("n"),
@@ -73,7 +81,11 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     )
 
     def step(acc: Column, tok: Column) -> Column:
-        base = _lookup(lexicon.polarity, tok)
+        if roles:
+            role = F.when(tok.isin(*roles), F.try_element_at(table, tok))
+        else:
+            role = F.lit(None).cast(role_type)
+        base = role["p"]
         factor = acc["factor1"]
         boosted = F.when(factor.isNull(), base).otherwise(
             F.greatest(F.lit(-1.0), F.least(F.lit(1.0), base * factor))
@@ -84,8 +96,8 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
         return F.struct(
             F.when(hit, acc["total"] + value).otherwise(acc["total"]).alias("total"),
             F.when(hit, acc["n"] + 1).otherwise(acc["n"]).alias("n"),
-            _lookup(lexicon.intensifier, tok).alias("factor1"),
-            _lookup(lexicon.negator, tok).alias("negation1"),
+            role["f"].alias("factor1"),
+            role["n"].alias("negation1"),
             acc["negation1"].alias("negation2"),
         )
 
