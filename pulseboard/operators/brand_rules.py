@@ -16,6 +16,7 @@ with the text's length, not with the number of rules, and the classification is
 per-row projection -- no join and no shuffle, in batch or in a stream.
 """
 
+import unicodedata
 from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,10 +87,44 @@ def trie_pattern(terms) -> str:
     return emit(root)
 
 
+def _is_word_char(ch: str) -> bool:
+    return ch == "_" or unicodedata.category(ch)[0] in ("L", "N")
+
+
+def _bounded_in(inner: str, outer: str) -> bool:
+    """Does ``inner`` occur in ``outer`` with non-word characters (or the ends of
+    ``outer``) on both sides? Then every bounded match of ``outer`` holds a bounded
+    match of ``inner``."""
+    start = outer.find(inner)
+    while start >= 0:
+        end = start + len(inner)
+        if (start == 0 or not _is_word_char(outer[start - 1])) and (end == len(outer) or not _is_word_char(outer[end])):
+            return True
+        start = outer.find(inner, start + 1)
+    return False
+
+
+def essential_terms(rule: BrandRule) -> tuple[tuple, tuple]:
+    """(anywhere, words) of a rule without the terms another of its terms already
+    implies: an anywhere term holding another anywhere term, a words term holding
+    an anywhere term, or a words term holding another words term between word
+    boundaries (``"acme co"`` when ``"acme"`` is a word of the same rule). The rule
+    matches exactly the same texts."""
+    anywhere = sorted(set(rule.anywhere))
+    words = sorted(set(rule.words))
+    kept_anywhere = tuple(t for t in anywhere if not any(o != t and o in t for o in anywhere))
+    kept_words = tuple(
+        t for t in words
+        if not any(o in t for o in kept_anywhere) and not any(o != t and _bounded_in(o, t) for o in words)
+    )
+    return kept_anywhere, kept_words
+
+
 def _term_priorities(rules: list[BrandRule], kind: str) -> dict[str, list[int]]:
     out: dict[str, set] = {}
     for r in rules:
-        for t in getattr(r, kind):
+        anywhere, words = essential_terms(r)
+        for t in anywhere if kind == "anywhere" else words:
             out.setdefault(t, set()).add(r.priority)
     return {t: sorted(p) for t, p in out.items()}
 

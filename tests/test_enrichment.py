@@ -142,3 +142,10 @@ def test_gender_join_keeps_rows(spark):
     got = {r["row_id"]: r["gender_predicted"] for r in with_gender(orders, names).collect()}
     assert got == {1: "Female", 2: "Male", 3: "Unknown", 4: "Unknown", 5: "Unknown", 6: "Unknown",
                    7: "Female", 8: "Male", 9: "Unknown", 10: "Female"}
+
+
+def test_redundant_terms_are_dropped_without_changing_matches():
+    from pulseboard.operators.brand_rules import essential_terms
+
+    rule = BrandRule(1, "A", "T", ("acmecare", "acme"), ("acme", "acme co", "big acme", "zeta", "zeta co", "zetas"), None)
+    assert essential_terms(rule) == (("acme",), ("zeta", "zetas"))
