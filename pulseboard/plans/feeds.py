@@ -36,10 +36,12 @@ def decode_tweet_messages(feed: DataFrame, keep=("msg_offset",)) -> DataFrame:
 
 
 def json_decode_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order message of the folder's order feed, decoded into the ten typed sales fields."""
     return decode_sales_messages(read_table(spark, data_dir, "order_feed"))
 
 
 def json_decode_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tweet message of the folder's tweet feed, decoded into the four typed tweet fields."""
     return decode_tweet_messages(read_table(spark, data_dir, "tweet_feed"))
 
 
@@ -60,10 +62,12 @@ def decodable(feed: DataFrame) -> DataFrame:
 
 
 def order_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages that cannot be decoded at all, with the reason and payload text."""
     return quarantined(read_table(spark, data_dir, "order_feed"))
 
 
 def tweet_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweet messages that cannot be decoded at all, with the reason and payload text."""
     return quarantined(read_table(spark, data_dir, "tweet_feed"))
 
 
@@ -99,6 +103,7 @@ def field_errors(feed: DataFrame, fields) -> DataFrame:
 
 
 def field_decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and field: present values, bare NaN values and values of the wrong kind."""
     orders = field_errors(read_table(spark, data_dir, "order_feed"), SALES_MESSAGE_FIELDS)
     tweets = field_errors(read_table(spark, data_dir, "tweet_feed"), TWEET_MESSAGE_FIELDS)
     return orders.unionByName(tweets)
@@ -120,6 +125,7 @@ def repeated_payloads(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads sent more than once on either topic, with their offsets and times."""
     both = read_table(spark, data_dir, "order_feed").unionByName(read_table(spark, data_dir, "tweet_feed"))
     return repeated_payloads(both)
 
@@ -190,8 +196,10 @@ def tweet_messages(tweets: DataFrame) -> DataFrame:
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, payload): the order-topic message of every sales row."""
     return order_messages(read_table(spark, data_dir, "order_rows"))
 
 
 def publish_tweet_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(payload): the tweet-topic message of every tweets row."""
     return tweet_messages(read_table(spark, data_dir, "tweet_rows"))

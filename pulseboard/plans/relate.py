@@ -51,6 +51,7 @@ def correlate_days(aligned: DataFrame) -> DataFrame:
 
 
 def complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with revenue, and the correlation of daily complaints with daily revenue."""
     return correlate_days(complaints_vs_revenue(spark, data_dir))
 
 

@@ -43,18 +43,22 @@ def _dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_rollup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, units and lines per order day."""
     return sales_rollup(_dated_orders(spark, data_dir))
 
 
 def sales_rollup_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, units and lines per order day and category (as written)."""
     return sales_rollup(_dated_orders(spark, data_dir), ["category"])
 
 
 def sales_rollup_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, units and lines per order day and customer state (as written)."""
     return sales_rollup(_dated_orders(spark, data_dir), ["state"])
 
 
 def sales_rollup_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, units and lines per order day and predicted customer gender."""
     facts = build_fact_sales(read_table(spark, data_dir, "order_rows"), read_table(spark, data_dir, "first_names"))
     return sales_rollup(facts, ["gender_predicted"])
 

@@ -36,19 +36,23 @@ def complaint_rollup(facts: DataFrame, by: list[str] | None = None) -> DataFrame
 
 
 def fact_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fact_tweets of a data folder (inbound tweets with sentiment, brand and time)."""
     lexicon, rules = tweet_lookups(spark, data_dir)
     return build_fact_tweets(read_table(spark, data_dir, "tweet_rows"), lexicon, rules)
 
 
 def complaint_rollup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound tweets, complaints, praise and mean sentiment per UTC day."""
     return complaint_rollup(scored_inbound_tweets(spark, data_dir))
 
 
 def complaint_rollup_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound tweets, complaints, praise and mean sentiment per UTC day and brand."""
     return complaint_rollup(fact_tweets(spark, data_dir), ["brand"])
 
 
 def complaint_rollup_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound tweets, complaints, praise and mean sentiment per UTC day and industry."""
     return complaint_rollup(fact_tweets(spark, data_dir), ["category"])
 
 

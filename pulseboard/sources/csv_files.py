@@ -20,6 +20,7 @@ _QUOTED_EMPTY = "\u0000\u0001empty\u0001\u0000"
 
 
 def csv_options(encoding: str) -> dict:
+    """Reader options for headed, quoted CSV in the given encoding."""
     return {
         "header": "true",
         "encoding": encoding,

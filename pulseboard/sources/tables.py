@@ -10,6 +10,7 @@ from pulseboard.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of one table of a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -39,6 +39,7 @@ def tagged(df: DataFrame, batch_tag: str) -> DataFrame:
 
 
 def delete_statement(table: str) -> str:
+    """The statement removing one batch tag's rows before they are written again."""
     return f"DELETE FROM {table} WHERE batch_tag = ?"
 
 

@@ -54,10 +54,12 @@ def publish_new_rows(
 
 
 def publish_new_order_rows(spark: SparkSession, source_folder: str, checkpoint: str, target: str) -> int:
+    """Publish the order rows of new files as order messages (JSON lines)."""
     return publish_new_rows(spark, source_folder, ORDER_ROWS, order_messages, checkpoint, target)
 
 
 def publish_new_tweet_rows(spark: SparkSession, source_folder: str, checkpoint: str, target: str) -> int:
+    """Publish the tweet rows of new files as tweet messages (JSON lines)."""
     return publish_new_rows(spark, source_folder, TWEET_ROWS, tweet_messages, checkpoint, target)
 
 
