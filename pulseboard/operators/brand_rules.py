@@ -18,6 +18,7 @@ per-row projection -- no join and no shuffle, in batch or in a stream.
 
 import unicodedata
 from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
