@@ -1,0 +1,35 @@
+"""Intermediate tables in the shared folder that the session names for checkpoints."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="pulseboard-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """`spark.checkpoint.dir`; a local session without one gets a temporary folder, a cluster an error."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_folder()
+
+
+def saved(table: DataFrame) -> DataFrame:
+    """The table written once to the shared folder and read back.
+
+    What reads it neither repeats its work nor depends on the executors that made it.
+    The files stay until the owner of the folder clears it, as results may read them late."""
+    spark = table.sparkSession
+    path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
