@@ -183,7 +183,8 @@ def with_groups(documents: DataFrame) -> DataFrame:
         .select("doc_id", "cluster", own.alias("own"), F.explode(pairs).alias("other"))
         .select("doc_id", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     )
-    candidates = documents.join(units, documents["doc_id"].eqNullSafe(units["doc_id"])).select("unit", "text")
+    # A merge join at every size: the candidates are a fixed share of all documents.
+    candidates = documents.join(units.hint("merge"), documents["doc_id"].eqNullSafe(units["doc_id"])).select("unit", "text")
     links = candidates.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links, "a bigint, b bigint")
     groups = components(links)
 
@@ -201,5 +202,5 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Of several rows that have this doc_id and belong to one group, one stays."""
     groups = with_groups(documents).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = documents.join(groups, documents["doc_id"].eqNullSafe(groups["kept_id"]), "left_semi")
+    kept = documents.join(groups.hint("merge"), documents["doc_id"].eqNullSafe(groups["kept_id"]), "left_semi")
     return kept.dropDuplicates(["doc_id"])

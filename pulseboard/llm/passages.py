@@ -101,7 +101,7 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     # The other columns travel in one struct, so that their names can't clash with those used here.
     rest = F.struct(*[documents[x] for x in documents.columns if x != "text"], F.lit(0).alias("_")).alias("rest")
-    whole = documents.select(rest, "text", row_id().alias("row_id")).join(later, "row_id", "left").drop("row_id")
+    whole = documents.select(rest, "text", row_id().alias("row_id")).join(later.hint("merge"), "row_id", "left").drop("row_id")
     schema = f"rest {whole.schema['rest'].dataType.simpleString()}, text string, removed array<struct<start:int,end:int>>"
     result = whole.mapInArrow(cut, schema)
     return result.select(*[F.col("text") if x == "text" else F.col("rest").getField(x).alias(x) for x in documents.columns], "removed")

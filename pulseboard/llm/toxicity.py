@@ -132,6 +132,15 @@ def trained(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return fit(features, words, table.column("toxic").to_numpy() > 0)
 
 
+def judged(texts: pa.Array, model: OrdinalModel) -> tuple[np.ndarray, np.ndarray]:
+    """The expected grade of each text, and whether it may stay."""
+    found, first, last = hashed_features(texts)
+    sums = np.concatenate([[0], np.cumsum(model.weights[found].sum(axis=1), dtype=np.float64)])
+    score = (sums[last] - sums[first]) * scale(last - first)
+    some = last > first
+    return np.where(some, model.expected(score), 0), ~some | (model.beyond_clean(score) < SURE)
+
+
 def with_toxicity(documents: DataFrame, model: OrdinalModel) -> DataFrame:
     """doc_id, severity (expected grade, 0 to 2), grade (its name) and kept: false if the text is toxic (chance of SURE or more).
 
@@ -139,14 +148,8 @@ def with_toxicity(documents: DataFrame, model: OrdinalModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in spans.slices(batches):
-            found, first, last = hashed_features(batch.column("text"))
-            sums = np.concatenate([[0], np.cumsum(known.weights[found].sum(axis=1), dtype=np.float64)])
-            score = (sums[last] - sums[first]) * scale(last - first)
-            some = last > first
-            severity = np.where(some, known.expected(score), 0)
-            kept = ~some | (known.beyond_clean(score) < SURE)
+            severity, kept = judged(batch.column("text"), shared.value)
             grade = np.where(kept, 0, np.where(severity < 1.5, 1, 2))
             yield pa.record_batch([batch.column("doc_id"), pa.array(severity), pa.array(np.array(GRADES, object)[grade], pa.string()), pa.array(kept)], ["doc_id", "severity", "grade", "kept"])
 
@@ -155,6 +158,11 @@ def with_toxicity(documents: DataFrame, model: OrdinalModel) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, model: OrdinalModel) -> DataFrame:
-    """The rows, with all columns, whose text the model finds clean. Rows with one doc_id and different texts go if one of them is toxic."""
-    toxic = with_toxicity(documents, model).where("not kept").select(F.col("doc_id").alias("toxic_id")).distinct()
-    return documents.join(toxic, documents["doc_id"].eqNullSafe(toxic["toxic_id"]), "left_anti")
+    """The rows that `with_toxicity` keeps, with all columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in spans.slices(batches):
+            yield batch.filter(pa.array(judged(batch.column("text"), shared.value)[1]))
+
+    return documents.mapInArrow(clean, documents.schema)
