@@ -192,7 +192,8 @@ def with_groups(documents: DataFrame) -> DataFrame:
     alone = F.coalesce("set_id", F.xxhash64("doc_id"))
     rows = sketched.select("doc_id", "n_shingles", alone.alias("node")).join(groups, "node", "left")
     rows = rows.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
-    names = rows.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("named"))
+    # Written down, so that the join can split the rows of a very large group.
+    names = saved(rows.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("named")))
     component = F.when(F.col("n_shingles") > 0, F.col("named")).otherwise(F.col("doc_id"))
     return rows.join(names, "group", "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 

@@ -78,6 +78,8 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     found = saved(keyed.mapInArrow(_hashed, f"doc_id {kind}, row_id bigint, unit int, hash bigint"))
     place = F.struct("doc_id", "row_id", "unit")
     firsts = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("hash", "first")
+    # Written down, so that the join can split the rows of a very common unit.
+    firsts = saved(firsts)
     later = found.join(firsts, "hash").where(place != F.col("first")).groupBy("row_id").agg(F.collect_set("unit").alias("units"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
