@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.operators.sizing import collect_bounded
 from pulseboard.schemas import BRAND_RULES
 
 # Rules with this priority or higher are the generic keyword fallbacks.
@@ -32,9 +31,6 @@ FALLBACK_PRIORITY = 900
 UNKNOWN_BRAND = "Unknown"
 UNKNOWN_CATEGORY = "Uncategorized"
 
-# Largest rule table compiled into one expression.
-MAX_RULES = 5_000
-
 # A character that makes a word boundary impossible when it touches a term.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
 
@@ -270,13 +266,13 @@ def load_rules(rules_df: DataFrame, validate: bool = True) -> list[BrandRule]:
     """Read a rule table for compilation. With ``validate`` (the default) a table
     with any problem is refused, so no enrichment job starts on bad rules.
 
-    The table is small and read behind a row bound."""
+    The table is written by hand and doesn't grow with the texts, so it is read whole."""
     if validate:
-        problems = collect_bounded(validate_rules(rules_df), 10 * MAX_RULES, "rule problems")
+        problems = validate_rules(rules_df).collect()
         if problems:
             shown = "; ".join(f"{p['priority']}:{p['problem']}:{p['detail']}" for p in problems[:20])
             raise RuleTableError(f"{len(problems)} problem(s) in the brand rule table: {shown}")
-    rows = collect_bounded(rules_df.select(*BRAND_RULES.fieldNames()), MAX_RULES, "brand_rules")
+    rows = rules_df.select(*BRAND_RULES.fieldNames()).collect()
     rules = [
         BrandRule(
             priority=int(x["priority"]),

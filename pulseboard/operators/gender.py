@@ -1,18 +1,13 @@
 """Customer gender guessed from the first name through a first-name dictionary.
 
-The label is a guess from a name and fit for aggregates only. The dictionary join is
-a broadcast hash join when the dictionary is within its size bound, so the order
-lines are never shuffled for it, and skewed names cost nothing extra.
+The label is a guess from a name and fit for aggregates only. Spark broadcasts the
+dictionary while it is small; otherwise the join shuffles and splits skewed names.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.text import first_name_token, gender_from_class
-from pulseboard.operators.sizing import bounded_broadcast
-
-# Broadcast bound of the first-name dictionary, in rows.
-MAX_BROADCAST_NAMES = 2_000_000
 
 
 def name_dictionary(first_names: DataFrame) -> DataFrame:
@@ -24,12 +19,7 @@ def name_dictionary(first_names: DataFrame) -> DataFrame:
 
 def with_gender(df: DataFrame, first_names: DataFrame, name_col: str = "customer_name") -> DataFrame:
     """Add first_name_token, gender_class and gender_predicted; one row out per row in."""
-    names = bounded_broadcast(
-        name_dictionary(first_names).select(
-            F.col("first_name").alias("_dict_name"), F.col("gender_class")
-        ),
-        MAX_BROADCAST_NAMES,
-    )
+    names = name_dictionary(first_names).select(F.col("first_name").alias("_dict_name"), F.col("gender_class"))
     tokens = df.withColumn("first_name_token", first_name_token(F.col(name_col)))
     joined = tokens.join(
         names,

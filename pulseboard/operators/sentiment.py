@@ -6,21 +6,22 @@ right before it multiplies the weight (clamped to [-1, 1]); a negator right befo
 that phrase multiplies it again by the negator's weight. The score is the mean
 contribution rounded to 6 places, 0.0 when nothing contributes or the text is null.
 
-The lexicon is a small lookup table. It is read once (behind a row bound) and
-compiled into map literals, so scoring is a per-row projection: no explode, no
-join, no shuffle, and it works unchanged inside a streaming query.
+The lexicon is a lookup table that doesn't grow with the texts. It goes into the plan as
+one literal, so scoring is a per-row projection: no explode, no join, no shuffle, and
+it works unchanged inside a streaming query.
 """
 
+import json
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.text import sentiment_label
-from pulseboard.operators.sizing import collect_bounded
 
-# Largest lexicon compiled into the plan, in words.
-MAX_LEXICON_WORDS = 10_000
+# Words per hash bucket of the compiled lexicon, about; Spark searches a map entry by entry.
+WORDS_PER_BUCKET = 4
 
 # Token pattern: runs of Unicode letters and the straight apostrophe.
 TOKEN_PATTERN = r"[\p{L}']+"
@@ -36,11 +37,7 @@ class Lexicon:
 
     @classmethod
     def from_table(cls, polarity_words: DataFrame) -> "Lexicon":
-        rows = collect_bounded(
-            polarity_words.select("word", "kind", "weight").where(F.col("word").isNotNull()),
-            MAX_LEXICON_WORDS,
-            "polarity_words",
-        )
+        rows = polarity_words.select("word", "kind", "weight").where(F.col("word").isNotNull()).collect()
         kinds: dict[str, dict] = {"polarity": {}, "intensifier": {}, "negator": {}}
         for r in rows:
             if r["kind"] in kinds and r["weight"] is not None:
@@ -59,19 +56,17 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
 
     One left-to-right fold over the tokens: the state carries the running sum and
     count and the roles of the previous two tokens, so each token is looked up once
-    and the tokenizer runs once per row. A hash-set membership test comes before the
-    lookup, so tokens outside the lexicon (most of them) cost one probe.
+    and the tokenizer runs once per row.
     """
     tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
     none = F.lit(None).cast("double")
     roles = _roles(lexicon)
-    role_type = "struct<p:double,f:double,n:double>"
-    if roles:
-        table = F.create_map(
-            *[x for w, (p, f, n) in roles.items() for x in (F.lit(w), F.struct(
-                F.lit(p).cast("double").alias("p"), F.lit(f).cast("double").alias("f"), F.lit(n).cast("double").alias("n")
-            ))]
-        )
+    size = len(roles) // WORDS_PER_BUCKET + 1
+    buckets: list[dict] = [{} for _ in range(size)]
+    for word, (polarity, factor, negation) in roles.items():
+        buckets[zlib.crc32(word.encode()) % size][word] = {"p": polarity, "f": factor, "n": negation}
+    # One literal, parsed once per query however many words there are.
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,struct<p:double,f:double,n:double>>>")
     start = F.struct(
         F.lit(0.0).alias("total"),
         F.lit(0).alias("n"),
@@ -81,10 +76,7 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     )
 
     def step(acc: Column, tok: Column) -> Column:
-        if roles:
-            role = F.when(tok.isin(*roles), F.try_element_at(table, tok))
-        else:
-            role = F.lit(None).cast(role_type)
+        role = F.try_element_at(F.get(table, (F.crc32(tok.cast("binary")) % size).cast("int")), tok)
         base = role["p"]
         factor = acc["factor1"]
         boosted = F.when(factor.isNull(), base).otherwise(

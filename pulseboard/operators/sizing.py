@@ -1,31 +1,6 @@
-"""Size guards for the small side of a join and for lookup tables read to the driver.
+"""Partitioning of inputs before work that is heavy per row."""
 
-Dimension tables (rules, names, lexicon) are small and fixed, but nothing is
-broadcast or collected on trust: each use checks a row bound first.
-"""
-
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
-
-class TableTooLargeError(ValueError):
-    """A lookup table exceeds the bound that makes collecting it safe."""
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """Collect a lookup table, refusing when it holds more than ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TableTooLargeError(f"{what} holds more than {max_rows} rows; it is read as a lookup table")
-    return rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows``
-    rows; otherwise leave the join strategy to the optimizer (shuffle join, with
-    adaptive skew handling)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:

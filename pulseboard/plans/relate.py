@@ -102,27 +102,25 @@ def brand_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFram
     )
     totals = days.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("revenue").alias("sy"),
-        F.sum(F.col("revenue") * F.col("revenue")).alias("syy"),
+        F.avg("revenue").alias("mean_y"),
+        F.var_pop("revenue").alias("var_y"),
         F.min("revenue").alias("min_y"),
         F.max("revenue").alias("max_y"),
-    ).withColumn("_one", F.lit(1))
-    on_days = brand_days.join(days, "day", "inner").withColumnRenamed("revenue", "y")
-    per_brand = on_days.groupBy("brand").agg(
+    )
+    # The revenue totals are one row, so broadcasting them is size-safe.
+    on_days = brand_days.join(days, "day", "inner").join(F.broadcast(totals), how="cross")
+    x = F.col("x").cast("double")
+    both = on_days.groupBy("brand", *totals.columns).agg(
         F.sum("x").alias("sx"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    ).withColumn("_one", F.lit(1))
-    # The revenue totals are one global aggregate row, so broadcasting them is
-    # size-safe; each brand row meets exactly that one row.
-    both = per_brand.join(F.broadcast(totals), "_one", "inner")
+        F.sum(x).alias("sum_x"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(x * (F.col("revenue") - F.col("mean_y"))).alias("sxy"),
+    )
     n = F.col("n")
-    spread_x = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    sxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    syy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    sxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    r = sxy / F.sqrt(sxx * syy)
-    defined = (n >= 2) & (spread_x != 0) & (F.col("min_y") != F.col("max_y"))
+    spread_x = n * F.col("sxx") - F.col("sum_x") * F.col("sum_x")
+    r = F.col("sxy") / F.sqrt(spread_x / n * F.col("var_y") * n)
+    # A NaN among the sales leaves the correlation undefined, like a constant series.
+    defined = (n >= 2) & (spread_x > 0) & (F.col("min_y") != F.col("max_y")) & ~F.isnan(r)
     return both.select(
         "brand",
         n.cast("bigint").alias("days"),

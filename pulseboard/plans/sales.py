@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pulseboard.functions.dates import month_start
 from pulseboard.functions.text import first_name_token
 from pulseboard.operators.gender import name_dictionary, with_gender
-from pulseboard.operators.sizing import bounded_broadcast
 from pulseboard.plans.facts import build_fact_sales, with_order_date
 from pulseboard.schemas import ORDER_VALUE_COLUMNS
 from pulseboard.sources.tables import read_table
@@ -173,10 +172,7 @@ def unmatched_first_names(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "order_rows").select(
         first_name_token(F.col("customer_name")).alias("first_name_token"), "customer_name"
     )
-    known = bounded_broadcast(
-        name_dictionary(read_table(spark, data_dir, "first_names")).select(F.col("first_name").alias("first_name_token")),
-        2_000_000,
-    )
+    known = name_dictionary(read_table(spark, data_dir, "first_names")).select(F.col("first_name").alias("first_name_token"))
     unknown = orders.where(F.col("first_name_token") != "").join(known, "first_name_token", "left_anti")
     return unknown.groupBy("first_name_token").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("customer_name").alias("customers")

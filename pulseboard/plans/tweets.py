@@ -105,19 +105,13 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("matched"),
         F.count_if(F.col("priority").isNull() | (F.col("priority") == F.col("_won"))).alias("won"),
     )
-    listed = rules_df.select("priority", "brand").join(per_rule.where(F.col("priority").isNotNull()), "priority", "left").select(
-        "priority",
-        "brand",
-        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
-        F.coalesce("won", F.lit(0)).cast("bigint").alias("won"),
-    )
-    unknown = per_rule.where(F.col("priority").isNull()).select(
-        F.lit(None).cast("int").alias("priority"),
-        F.lit(UNKNOWN_BRAND).alias("brand"),
-        F.col("matched").cast("bigint").alias("matched"),
-        F.col("won").cast("bigint").alias("won"),
+    # Texts without a match count for a rule of their own, which has no priority.
+    unknown = spark.createDataFrame([(None, UNKNOWN_BRAND)], "priority int, brand string")
+    listed = rules_df.select("priority", "brand").unionByName(unknown)
+    count = lambda name: F.coalesce(per_rule[name], F.lit(0)).cast("bigint").alias(name)
+    both = listed.join(per_rule, listed["priority"].eqNullSafe(per_rule["priority"]), "left").select(
+        listed["priority"], "brand", count("matched"), count("won")
     )
-    both = listed.unionByName(unknown)
     return both.withColumn("shadowed", F.col("matched") - F.col("won"))
 
 

@@ -1,8 +1,9 @@
 """Headed CSV files of source rows.
 
 Columns are bound by header name, not position: the header is read first and the
-explicit schema is applied to the file's own column order, then the result is put
-in schema order. Fields may hold commas, doubled quotes and line breaks
+explicit schema is applied to the files' own column order, then the result is put
+in schema order. All files of a folder must have their columns in one order; reading
+a file with another one fails instead of swapping values. Fields may hold commas, doubled quotes and line breaks
 (``multiLine``; such files are read one task per file, so large inputs should
 arrive as many files). Empty unquoted cells read as null, an empty quoted cell as
 an empty string.
@@ -51,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}; it has {header}")
     file_schema = T.StructType([by_name.get(c, T.StructField(c, T.StringType())) for c in header])
-    raw = spark.read.schema(file_schema).options(**opts).csv(path)
+    raw = spark.read.schema(file_schema).options(**opts, enforceSchema="false").csv(path)
     out = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
