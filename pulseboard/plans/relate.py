@@ -108,7 +108,8 @@ def brand_complaint_revenue_corr(spark: SparkSession, data_dir: str) -> DataFram
         F.max("revenue").alias("max_y"),
     )
     # The revenue totals are one row, so broadcasting them is size-safe.
-    on_days = brand_days.join(days, "day", "inner").join(F.broadcast(totals), how="cross")
+    one = F.lit(1).alias("_one")
+    on_days = brand_days.join(days, "day", "inner").select("*", one).join(F.broadcast(totals.select("*", one)), "_one")
     x = F.col("x").cast("double")
     both = on_days.groupBy("brand", *totals.columns).agg(
         F.sum("x").alias("sx"),
