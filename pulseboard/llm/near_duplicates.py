@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm import spans
+from pulseboard.llm.passages import row_id
 from pulseboard.llm.storage import saved
 
 WIDTH = 5
@@ -73,7 +74,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = band_keys(sketches(values, bounds)).reshape(-1)
         counts = np.diff(bounds)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(keys))
-        yield pa.record_batch([batch.column("doc_id"), pa.array(counts), pa.array(set_ids(values, bounds), mask=counts == 0), lists], ["doc_id", "n_shingles", "set_id", "bands"])
+        yield pa.record_batch([batch.column("doc_id"), batch.column("row_id"), pa.array(counts), pa.array(set_ids(values, bounds), mask=counts == 0), lists], ["doc_id", "row_id", "n_shingles", "set_id", "bands"])
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -156,18 +157,19 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_groups(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row of `documents` (doc_id, text; other columns are ignored).
+    """doc_id, n_shingles, component_id, kept, row_id and first for each row of `documents` (doc_id, text; other columns are ignored).
 
-    component_id is the smallest doc_id that the row reaches over links, kept is true
-    where that is its own. A null or empty text, or one without words, has no shingles
+    row_id is the same for rows with the same doc_id and text. component_id is the smallest doc_id that the row reaches over links, kept is true
+    where that is its own. Several rows may have this doc_id; only one row_id of them is
+    the group's first. A null or empty text, or one without words, has no shingles
     and links with nothing. Rows with the same text are always in one group. Rows
     without a doc_id take part, but don't name a group unless no other row can.
 
     Candidate sets form clusters. A large cluster is cut into blocks, and each two
     blocks are compared in a task of their own, so no task holds a whole hot cluster."""
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", row_id().alias("row_id"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sketched = saved(documents.mapInArrow(_sketched, f"doc_id {kind}, n_shingles bigint, set_id bigint, bands array<bigint>"))
+    sketched = saved(documents.mapInArrow(_sketched, f"doc_id {kind}, row_id bigint, n_shingles bigint, set_id bigint, bands array<bigint>"))
     bands = sketched.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band"))
     first = bands.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first <> last")
     clusters = components(bands.join(first, "band").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
@@ -184,24 +186,31 @@ def with_groups(documents: DataFrame) -> DataFrame:
         .select("doc_id", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     )
     # A merge join at every size: the candidates are a fixed share of all documents.
-    candidates = documents.join(units.hint("merge"), documents["doc_id"].eqNullSafe(units["doc_id"])).select("unit", "text")
+    candidates = documents.drop("row_id").join(units.hint("merge"), documents["doc_id"].eqNullSafe(units["doc_id"])).select("unit", "text")
     links = candidates.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links, "a bigint, b bigint")
     groups = components(links)
 
     # Rows without shingles get a group of their own, spread over all partitions.
     alone = F.coalesce("set_id", F.xxhash64("doc_id"))
-    rows = sketched.select("doc_id", "n_shingles", alone.alias("node")).join(groups, "node", "left")
-    rows = rows.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
+    rows = sketched.select("doc_id", "row_id", "n_shingles", alone.alias("node")).join(groups, "node", "left")
+    rows = rows.select("doc_id", "row_id", "n_shingles", F.coalesce("component", "node").alias("group"))
     # Written down, so that the join can split the rows of a very large group.
-    names = saved(rows.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("named")))
-    component = F.when(F.col("n_shingles") > 0, F.col("named")).otherwise(F.col("doc_id"))
-    return rows.join(names, "group", "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
+    names = saved(rows.where("n_shingles > 0").groupBy("group").agg(least.alias("least")))
+    some = F.col("n_shingles") > 0
+    component = F.when(some, F.col("least.doc_id")).otherwise(F.col("doc_id"))
+    kept, first = component.eqNullSafe(F.col("doc_id")), ~some | (F.col("least.row_id") == F.col("row_id"))
+    return rows.join(names, "group", "left").select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "row_id", first.alias("first"))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row of each group of near duplicates, with all columns: the one whose doc_id is the smallest.
-
-    Of several rows that have this doc_id and belong to one group, one stays."""
-    groups = with_groups(documents).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = documents.join(groups.hint("merge"), documents["doc_id"].eqNullSafe(groups["kept_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """One row of each group of near duplicates, with all columns: its first by `with_groups`. Rows without words all stay.
+
+    Rows that share a doc_id but belong to different groups are told apart. Of rows equal
+    in doc_id and text, one stays."""
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    firsts = with_groups(documents).where("first and n_shingles > 0").select("row_id").distinct()
+    # The columns travel in a struct, so that their names can't clash with row_id.
+    whole = documents.where(worded).select(F.struct("*").alias("row"), row_id().alias("row_id"))
+    kept = whole.join(firsts.hint("merge"), "row_id", "left_semi").dropDuplicates(["row_id"]).select("row.*")
+    return kept.union(documents.where(~worded))

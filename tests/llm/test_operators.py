@@ -68,6 +68,14 @@ def test_near_duplicate_groups_are_exact(documents, texts):
     assert sorted(r["doc_id"] for r in left.collect()) == [i for i, g in enumerate(group) if i == g]
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    one, other = " ".join(prose(1)), " ".join(prose(2))
+    rows = [(0, one, "a"), (1, one, "b"), (1, other, "c"), (1, other, "d"), (None, one, "e"), (None, " ".join(prose(3)), "f"), (None, None, "g"), (None, None, "h"), (1, "", "i")]
+    left = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row_id string"))
+    stay = sorted(r["row_id"] for r in left.collect())
+    assert stay in (["a", "c", "f", "g", "h", "i"], ["a", "d", "f", "g", "h", "i"])
+
+
 def test_shared_counts():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 300, n)).astype(np.uint64) for n in (0, 5, 200, 250, *[280] * 20)]
