@@ -6,14 +6,16 @@ JSON kind, so the typing rules below are exact without a second parse.
 
 Typing rules, per field kind:
 
-* string  -- a JSON string as is, or a number's text; anything else is null.
+* string  -- a JSON string as is, or a number's text as written; anything else is null.
 * double  -- any JSON number; a bare ``NaN`` token is accepted by the parser but
   decodes to null.
 * int     -- an integral number written without a decimal point, in int range.
 * boolean -- only JSON ``true`` or ``false``.
 
 JSON null, a missing key or a key in the wrong case gives null for that field only.
-A payload that is not a decodable JSON object gives null in every field.
+A payload that is not a decodable JSON object gives null in every field. Parsers
+forgive much that is not JSON (single quotes, text after the object), so validity is
+tested on its own, strictly: each payload is either decodable or has a problem.
 """
 
 from collections.abc import Sequence
@@ -37,12 +39,25 @@ def payload_text(payload: Column) -> Column:
 def _nan_as_number(text: Column) -> Column:
     # Only used to test validity: a bare NaN token counts as a number, so swap it
     # for one. Inside a string the swap changes content, never validity.
-    return F.regexp_replace(text, r"\bNaN\b", "0")
+    return F.regexp_replace(text, r"(?<![\w.+\\-])NaN(?![\w.+-])", "0")
+
+
+def is_json(text: Column) -> Column:
+    """True when the whole text is one JSON value (bare NaN allowed as a number).
+
+    The parser stops after the first value, whatever follows. So the text is parsed as
+    the first item of an array whose second and last is the text's own hash: it arrives
+    there only if the text is one whole value."""
+    fixed = _nan_as_number(text)
+    seal = F.xxhash64(fixed).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), fixed, F.lit(","), seal, F.lit("]")), "array<string>", strict)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == seal), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (bare NaN allowed as a value)."""
-    return F.json_object_keys(_nan_as_number(text)).isNotNull()
+    """True when the whole text is one JSON object (bare NaN allowed as a value)."""
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & is_json(text)
 
 
 def payload_problem(payload: Column) -> Column:
@@ -51,17 +66,24 @@ def payload_problem(payload: Column) -> Column:
     Reasons, first that applies: null, empty, bad_utf8, unparseable, not_object.
     """
     raw = payload.cast("string")
-    fixed = _nan_as_number(raw)
     return (
         F.when(payload.isNull(), F.lit("null"))
         .when(F.octet_length(payload) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(raw), F.lit("bad_utf8"))
-        .when(F.json_object_keys(fixed).isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(fixed).isNotNull(), F.lit("not_object"))
-        .otherwise(F.lit("unparseable"))
+        .when(~is_json(raw), F.lit("unparseable"))
+        .when(~raw.rlike(r"^\s*\{"), F.lit("not_object"))
     )
 
 
+def number_as_written(text: Column, key: str) -> Column:
+    """The text of a number field, character by character (`12.50`, `1e5`).
+
+    Parsing would rewrite it, so all numbers outside strings are put in quotes first."""
+    number = r"""\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+    quoted = F.regexp_replace(text, number, '$1"$2"')
+    return F.from_json(quoted, T.StructType([T.StructField(key, T.StringType())])).getField(key)
+
+
 def _is_numeric(kind: Column) -> Column:
     return kind.isin(*_INTEGRAL_KINDS, *_FLOATING_KINDS) | kind.startswith("DECIMAL")
 
@@ -76,15 +98,15 @@ def field_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def typed_value(v: Column, kind: str, k: Column | None = None) -> Column:
-    """Apply the typing rule of ``kind`` to one variant field whose JSON kind is
-    ``k`` (computed from ``v`` when not given)."""
-    if k is None:
-        k = field_kind(v)
+def typed_value(v: Column, kind: str, k: Column, text: Column, key: str) -> Column:
+    """Apply the typing rule of ``kind`` to one variant field, of JSON kind ``k``, that
+    stands under ``key`` in ``text``."""
     if kind == "string":
+        # An integer other than zero has one spelling only; other numbers are read again.
         return (
             F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
-            .when(_is_numeric(k) & ~_is_nan(v, k), v.cast("string"))
+            .when(k.isin(*_INTEGRAL_KINDS) & (F.try_variant_get(v, "$", "bigint") != 0), v.cast("string"))
+            .when(_is_numeric(k) & ~_is_nan(v, k), number_as_written(text, key))
         )
     if kind == "double":
         return F.when(_is_numeric(k) & ~_is_nan(v, k), F.try_variant_get(v, "$", "double"))
@@ -103,12 +125,13 @@ def variant_record(text: Column, fields: Sequence[tuple[str, str, str]]) -> Colu
 
 def with_variant_fields(df: DataFrame, payload: str, fields: Sequence[tuple[str, str, str]], keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus, per field i, its variant ``_v{i}`` and JSON kind
-    ``_k{i}``, and ``_ok`` (the payload is a JSON object).
+    ``_k{i}``, the payload's ``_text``, and ``_ok`` (it is a JSON object).
 
     Each step is its own projection: the payload is parsed once per row, not once
     per field, because later steps reference the materialised columns.
     """
     text = spread(df).select(*keep, payload_text(F.col(payload)).alias("_text"))
+    keep = [*keep, "_text"]
     parsed = text.select(*keep, is_json_object(F.col("_text")).alias("_ok"), variant_record(F.col("_text"), fields).alias("_rec"))
     split = parsed.select(*keep, "_ok", *[F.col("_rec").getField(key).alias(f"_v{i}") for i, (key, _, _) in enumerate(fields)])
     return split.select(
@@ -124,8 +147,8 @@ def decode_messages(df: DataFrame, fields: Sequence[tuple[str, str, str]], keep:
     return v.select(
         *keep,
         *[
-            F.when(F.col("_ok"), typed_value(F.col(f"_v{i}"), kind, F.col(f"_k{i}"))).alias(name)
-            for i, (_, name, kind) in enumerate(fields)
+            F.when(F.col("_ok"), typed_value(F.col(f"_v{i}"), kind, F.col(f"_k{i}"), F.col("_text"), key)).alias(name)
+            for i, (key, name, kind) in enumerate(fields)
         ],
     )
 
@@ -136,7 +159,10 @@ def decode_payload(payload: Column, fields: Sequence[tuple[str, str, str]]) -> l
     text = payload_text(payload)
     ok = is_json_object(text)
     rec = variant_record(text, fields)
-    return [F.when(ok, typed_value(rec.getField(key), kind)).alias(name) for key, name, kind in fields]
+    return [
+        F.when(ok, typed_value(rec.getField(key), kind, field_kind(rec.getField(key)), text, key)).alias(name)
+        for key, name, kind in fields
+    ]
 
 
 def decode_sales_payload(payload: Column) -> list[Column]:

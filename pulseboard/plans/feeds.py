@@ -20,7 +20,9 @@ from pulseboard.functions.json_codec import (
     with_variant_fields,
 )
 from pulseboard.schemas import SALES_MESSAGE_FIELDS, TWEET_MESSAGE_FIELDS
+from pulseboard.sources.shared import new_folder
 from pulseboard.sources.tables import read_table
+from pulseboard.sources.topics import read_messages, write_messages
 
 QUANTILE_ACCURACY = 10_000
 
@@ -61,14 +63,26 @@ def decodable(feed: DataFrame) -> DataFrame:
     return with_problem(feed).where(F.col("reason").isNull()).drop("reason")
 
 
+def split_feed(feed: DataFrame, fields, quarantine: str, target: str) -> None:
+    """Write the messages that cannot be decoded to ``quarantine``, and the decoded fields of all others to ``target``."""
+    quarantined(feed).write.mode("append").parquet(quarantine)
+    decode_messages(decodable(feed), fields).write.mode("append").parquet(target)
+
+
+def _quarantine_job(spark: SparkSession, data_dir: str, table: str, fields) -> DataFrame:
+    folder = new_folder(spark, table)
+    split_feed(read_table(spark, data_dir, table), fields, f"{folder}/quarantine", f"{folder}/decoded")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
 def order_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order messages that cannot be decoded at all, with the reason and payload text."""
-    return quarantined(read_table(spark, data_dir, "order_feed"))
+    """Splits the order feed into two new tables; returns the one of messages that cannot be decoded, with reason and text."""
+    return _quarantine_job(spark, data_dir, "order_feed", SALES_MESSAGE_FIELDS)
 
 
 def tweet_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tweet messages that cannot be decoded at all, with the reason and payload text."""
-    return quarantined(read_table(spark, data_dir, "tweet_feed"))
+    """Splits the tweet feed into two new tables; returns the one of messages that cannot be decoded, with reason and text."""
+    return _quarantine_job(spark, data_dir, "tweet_feed", TWEET_MESSAGE_FIELDS)
 
 
 def field_errors(feed: DataFrame, fields) -> DataFrame:
@@ -78,11 +92,11 @@ def field_errors(feed: DataFrame, fields) -> DataFrame:
     checked = feed.withColumn("_utf8_ok", F.is_valid_utf8(F.col("payload").cast("string")))
     v = with_variant_fields(checked, "payload", fields, ["topic", "_utf8_ok"]).where(F.col("_ok") & F.col("_utf8_ok"))
     sums = []
-    for i, (_, _, kind) in enumerate(fields):
+    for i, (key, _, kind) in enumerate(fields):
         val, k = F.col(f"_v{i}"), F.col(f"_k{i}")
         present = k.isNotNull() & (k != "VOID")
         nan = k.isin("DOUBLE", "FLOAT") & F.isnan(F.try_variant_get(val, "$", "double"))
-        bad = present & ~nan & typed_value(val, kind, k).isNull()
+        bad = present & ~nan & typed_value(val, kind, k, F.col("_text"), key).isNull()
         sums += [F.count_if(present).alias(f"p{i}"), F.count_if(nan).alias(f"n{i}"), F.count_if(bad).alias(f"b{i}")]
     # Counts are summed per topic first (map-side), then the one row per topic is
     # unpivoted into one row per field.
@@ -131,11 +145,9 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lag(feed: DataFrame) -> DataFrame:
-    """(msg_time, lag seconds) of tweet messages whose creation time parses."""
+    """(msg_time, lag seconds) of all tweet messages; the lag is null if the creation time does not parse."""
     decoded = decode_tweet_messages(feed, keep=("msg_time",))
-    timed = decoded.select("msg_time", parse_tweet_timestamp(F.col("created_at")).alias("parsed_at")).where(
-        F.col("parsed_at").isNotNull()
-    )
+    timed = decoded.select("msg_time", parse_tweet_timestamp(F.col("created_at")).alias("parsed_at"))
     return timed.select("msg_time", (F.unix_seconds("msg_time") - F.unix_seconds("parsed_at")).alias("lag"))
 
 
@@ -143,10 +155,11 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of arrival: messages, and approximate p50/p90/p99 of the lag
     between a tweet's creation and its message's arrival, in seconds."""
     lags = arrival_lag(read_table(spark, data_dir, "tweet_feed"))
+    # Messages without a lag drop out after counting: a filter on it before would parse every payload twice.
     g = lags.groupBy(utc_day(F.col("msg_time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"),
+        F.count("lag").alias("messages"),
         F.percentile_approx("lag", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q"),
-    )
+    ).where(F.col("messages") > 0)
     return g.select("day", "messages", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
@@ -196,10 +209,15 @@ def tweet_messages(tweets: DataFrame) -> DataFrame:
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(row_id, payload): the order-topic message of every sales row."""
-    return order_messages(read_table(spark, data_dir, "order_rows"))
+    """Sends the message of every sales row to a new folder of JSON lines; returns what arrived, as (row_id, payload)."""
+    folder = new_folder(spark, "order_messages")
+    write_messages(order_messages(read_table(spark, data_dir, "order_rows")), folder)
+    row_id = F.from_json("payload", "`Row ID` bigint").getField("Row ID")
+    return read_messages(spark, folder).select(row_id.alias("row_id"), "payload")
 
 
 def publish_tweet_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(payload): the tweet-topic message of every tweets row."""
-    return tweet_messages(read_table(spark, data_dir, "tweet_rows"))
+    """Sends the message of every tweets row to a new folder of JSON lines; returns what arrived, as (payload)."""
+    folder = new_folder(spark, "tweet_messages")
+    write_messages(tweet_messages(read_table(spark, data_dir, "tweet_rows")), folder)
+    return read_messages(spark, folder)

@@ -58,8 +58,9 @@ def complaint_rollup_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def brand_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative inbound tweets per brand and industry over the whole period."""
-    facts = fact_tweets(spark, data_dir).where(F.col("sentiment_label") == "Negative")
-    return facts.groupBy("brand", "category").agg(F.count(F.lit(1)).alias("complaints"))
+    # Counted, not filtered: a filter would score every text a second time.
+    negative = F.count_if(F.col("sentiment_label") == "Negative").alias("complaints")
+    return fact_tweets(spark, data_dir).groupBy("brand", "category").agg(negative).where(F.col("complaints") > 0)
 
 
 def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,8 @@ def write_messages(messages: DataFrame, target: str | None = None, source: Topic
     if target is None:
         raise ValueError("give a target folder or a Kafka topic")
     messages.select("payload").write.mode("append").text(target)
+
+
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of a folder of JSON lines: (payload), one row each."""
+    return spark.read.text(folder).select(F.col("value").alias("payload"))

@@ -2,14 +2,14 @@
 
 Connection settings are parameters. Rows carry a ``batch_tag`` column; appending
 a batch first deletes the rows of the same tag, so a retried or replayed batch
-replaces its rows instead of adding them again. The number of parallel writers is
+replaces its rows instead of adding them again. The first batch creates the table. The number of parallel writers is
 bounded (``writers``), so a large batch cannot open unbounded connections.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,25 +43,29 @@ def delete_statement(table: str) -> str:
     return f"DELETE FROM {table} WHERE batch_tag = ?"
 
 
-def jvm_executor(conn: WarehouseConnection, spark) -> Callable[[str, list], None]:
-    """Run one parameterised statement through the JVM's JDBC driver manager."""
+def delete_through_jdbc(conn: WarehouseConnection, spark: SparkSession, table: str, batch_tag: str) -> None:
+    """Delete one batch tag's rows, unless the table does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    if conn.driver is not None:
+        jvm.java.lang.Class.forName(conn.driver, True, jvm.java.lang.Thread.currentThread().getContextClassLoader())
+    props = jvm.java.util.Properties()
+    for k, v in {"user": conn.user, "password": conn.password, **conn.properties}.items():
+        if v is not None:
+            props.setProperty(k, str(v))
+    c = jvm.java.sql.DriverManager.getConnection(conn.url, props)
+    try:
+        if table_exists(c.getMetaData(), table):
+            statement = c.prepareStatement(delete_statement(table))
+            statement.setString(1, batch_tag)
+            statement.executeUpdate()
+    finally:
+        c.close()
 
-    def execute(sql: str, params: list) -> None:
-        jvm = spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k, v in {"user": conn.user, "password": conn.password, **conn.properties}.items():
-            if v is not None:
-                props.setProperty(k, str(v))
-        c = jvm.java.sql.DriverManager.getConnection(conn.url, props)
-        try:
-            st = c.prepareStatement(sql)
-            for i, p in enumerate(params, start=1):
-                st.setString(i, str(p))
-            st.executeUpdate()
-        finally:
-            c.close()
 
-    return execute
+def table_exists(metadata, table: str) -> bool:
+    """Ask JDBC metadata for a table, ``name`` or ``schema.name``. Databases store unquoted names in either case."""
+    schema, _, name = table.rpartition(".")
+    return any(metadata.getTables(None, case(schema) or None, case(name), None).next() for case in (str, str.lower, str.upper))
 
 
 def append_batch(
@@ -71,26 +75,21 @@ def append_batch(
     batch_tag: str,
     writers: int = 8,
     batch_size: int = 10_000,
-    execute: Callable[[str, list], None] | None = None,
-    table_exists: bool = True,
+    delete: Callable[[WarehouseConnection, SparkSession, str, str], None] = delete_through_jdbc,
 ) -> None:
     """Append ``df`` to ``table`` under ``batch_tag``, replacing earlier rows of the
-    same tag. ``execute(sql, params)`` runs the delete; by default through JDBC."""
-    if table_exists:
-        run = execute or jvm_executor(conn, df.sparkSession)
-        run(delete_statement(table), [batch_tag])
-    out = tagged(df, batch_tag)
-    if out.rdd.getNumPartitions() > writers:
-        out = out.coalesce(writers)
-    out.write.format("jdbc").options(**conn.jdbc_options(table, writers, batch_size)).mode("append").save()
+    same tag, which ``delete`` removes."""
+    delete(conn, df.sparkSession, table, batch_tag)
+    # A shuffle, so that only the writing is done by few tasks, not the work before it.
+    tagged(df, batch_tag).repartition(writers).write.format("jdbc").options(**conn.jdbc_options(table, writers, batch_size)).mode("append").save()
 
 
 class WarehouseBatchSink:
     """foreachBatch sink appending each micro-batch under the tag
     ``<query_name>:<batch_id>``: a replayed batch id replaces its rows."""
 
-    def __init__(self, conn: WarehouseConnection, table: str, query_name: str, writers: int = 8, execute=None):
-        self.conn, self.table, self.query_name, self.writers, self.execute = conn, table, query_name, writers, execute
+    def __init__(self, conn: WarehouseConnection, table: str, query_name: str, writers: int = 8, delete=delete_through_jdbc):
+        self.conn, self.table, self.query_name, self.writers, self.delete = conn, table, query_name, writers, delete
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, self.conn, self.table, f"{self.query_name}:{batch_id}", self.writers, execute=self.execute)
+        append_batch(batch, self.conn, self.table, f"{self.query_name}:{batch_id}", self.writers, delete=self.delete)

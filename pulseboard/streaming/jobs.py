@@ -26,16 +26,6 @@ from pulseboard.plans.tweets import complaint_rollup
 from pulseboard.streaming.sinks import ChangelogWriter, read_latest
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir`` (read from
-    the session), under which stream checkpoints and work tables belong. Refuses
-    to guess one: a machine-local folder would not survive a lost executor."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
-
-
 def sales_facts_from_messages(messages: DataFrame, first_names: DataFrame) -> DataFrame:
     """fact_sales rows keyed by msg_offset: one per message, broken ones included."""
     decoded = decode_sales_messages(messages)
@@ -110,9 +100,10 @@ def daily_complaint_updates(tweet_facts: DataFrame) -> DataFrame:
 
 def hourly_brand_complaints(tweet_facts: DataFrame) -> DataFrame:
     """Streaming aggregation: complaints per brand and UTC hour of parsed_at."""
-    negative = tweet_facts.where((F.col("sentiment_label") == "Negative") & F.col("parsed_at").isNotNull())
-    g = negative.groupBy(F.window("parsed_at", "1 hour").alias("w"), "brand").agg(F.count(F.lit(1)).alias("complaints"))
-    return g.select(
+    # Complaints are counted, not filtered: a filter would score every text a second time.
+    negative = F.count_if(F.col("sentiment_label") == "Negative").alias("complaints")
+    g = tweet_facts.groupBy(F.window("parsed_at", "1 hour").alias("w"), "brand").agg(negative)
+    return g.where(F.col("complaints") > 0).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "brand", "complaints"
     )
 

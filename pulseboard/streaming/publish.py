@@ -27,9 +27,8 @@ def publish_new_rows(
     target: str | None = None,
     topic: TopicSource | None = None,
     max_files_per_trigger: int | None = None,
-) -> int:
-    """Publish the rows of files added since the last run; returns the number of
-    micro-batches this run committed."""
+) -> None:
+    """Publish the rows of files added since the last run."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -50,19 +49,13 @@ def publish_new_rows(
             .start(target)
         )
     query.awaitTermination()
-    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
 
-def publish_new_order_rows(spark: SparkSession, source_folder: str, checkpoint: str, target: str) -> int:
+def publish_new_order_rows(spark: SparkSession, source_folder: str, checkpoint: str, target: str) -> None:
     """Publish the order rows of new files as order messages (JSON lines)."""
-    return publish_new_rows(spark, source_folder, ORDER_ROWS, order_messages, checkpoint, target)
+    publish_new_rows(spark, source_folder, ORDER_ROWS, order_messages, checkpoint, target)
 
 
-def publish_new_tweet_rows(spark: SparkSession, source_folder: str, checkpoint: str, target: str) -> int:
+def publish_new_tweet_rows(spark: SparkSession, source_folder: str, checkpoint: str, target: str) -> None:
     """Publish the tweet rows of new files as tweet messages (JSON lines)."""
-    return publish_new_rows(spark, source_folder, TWEET_ROWS, tweet_messages, checkpoint, target)
-
-
-def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """The published messages of a JSON-lines folder, one row per message."""
-    return spark.read.text(target).select(F.col("value").alias("payload"))
+    publish_new_rows(spark, source_folder, TWEET_ROWS, tweet_messages, checkpoint, target)

@@ -56,17 +56,6 @@ def parse_object(payload):
     return reason, obj
 
 
-def number_text(token):
-    """Text of a JSON number: integers as written, decimals without trailing zeros,
-    exponent forms as the double they denote."""
-    form, text = token
-    if form == "int":
-        return text
-    if "e" in text.lower():
-        return repr(float(text))
-    return text.rstrip("0").rstrip(".")
-
-
 def typed(value, kind):
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return None
@@ -74,7 +63,7 @@ def typed(value, kind):
     if kind == "string":
         if isinstance(value, str):
             return value
-        return number_text(value) if is_num else None
+        return value[1] if is_num else None
     if kind == "double":
         return float(value[1]) if is_num else None
     if kind == "int":
@@ -207,7 +196,7 @@ def test_arrival_lags_within_rank_tolerance(spark, sf001):
     from pulseboard.functions.dates import utc_day
 
     by_day = collections.defaultdict(list)
-    for r in lags.select(utc_day(F.col("msg_time")).alias("day"), "lag").collect():
+    for r in lags.select(utc_day(F.col("msg_time")).alias("day"), "lag").where("lag is not null").collect():
         by_day[r["day"]].append(r["lag"])
     for r in feeds.arrival_lag_quantiles(spark, sf001).collect():
         vals = by_day[r["day"]]

@@ -125,12 +125,33 @@ def test_payload_problems(spark):
         (b"0", "not_object"),
         (b'{"a": NaN, "b": "x NaN y"}', None),
         (b'{"a": 1, "a": 2}', None),
+        (b'{"a": 1} trailing', "unparseable"),
+        (b'{"a": 3}{"a": 4}', "unparseable"),
+        (b'{"a": 3}, {"a": 4}', "unparseable"),
+        (b'{"a": 1}] [', "unparseable"),
+        (b"{'a': 1}", "unparseable"),
+        (b'{"a": "tab\tinside"}', "unparseable"),
+        (b'{"a": -NaN}', "unparseable"),
+        (b' \n{"a": "tab\\tinside"}\t', None),
     ]
     df = spark.createDataFrame([(p,) for p, _ in cases], "payload binary")
     got = [r["r"] for r in df.select(payload_problem(F.col("payload")).alias("r")).collect()]
     assert got == [want for _, want in cases]
 
 
+def test_invalid_json_decodes_to_nulls(spark):
+    for payload in (b'{"Order ID": "A"} trailing', b"{'Order ID': 'A'}", b'{"Order ID": "A", "x": "\t"}'):
+        assert set(decode_sales(spark, [payload])[0].values()) == {None}
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    # Made-up messages: the number follows strings with digits, quotes and escapes.
+    for number in ("12.50", "1.0", "1e5", "-0", "0", "7", "-3.10E+02", "123456789012345678901234567890.10"):
+        text = r'{"State": "5 \\" 6.50 \\\\", "Sales": 2.5, "Order ID": %s, "Category": "x"}'.replace("\\\\", "\\") % number
+        row = decode_sales(spark, [text.encode()])[0]
+        assert (row["order_id"], row["sales"], row["state"]) == (number, 2.5, '5 " 6.50 \\'), number
+
+
 def test_tweet_payload_typing(spark):
     # Made-up messages for the test.
     df = spark.createDataFrame([

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pulseboard.operators.brand_rules import BrandRule
 from pulseboard.operators.sentiment import Lexicon
 from pulseboard.schemas import TOPIC_MESSAGES
+from pulseboard.sources.shared import shared_folder
 from pulseboard.sources.topics import TopicSource, read_topic_stream
 from pulseboard.streaming import jobs
 from pulseboard.streaming.sinks import (
@@ -18,6 +19,7 @@ from pulseboard.streaming.sinks import (
     GuardedSink,
     read_batch_folders,
     read_latest,
+    settled,
 )
 
 
@@ -66,6 +68,31 @@ def test_guarded_sink_park_policy_keeps_rows(spark, scratch):
     assert sorted(r["v"] for r in kept.collect()) == [1, 2, 3]
 
 
+def parked_and_written(spark, folder, writes):
+    """Send batch 0 to a target that behaves as each of ``writes`` says, and batch 1 to one that works."""
+    parking = BatchFolderWriter(os.path.join(folder, "parking"), "q")
+    target = BatchFolderWriter(os.path.join(folder, "target"), "q")
+    target(rows(spark, [9]), 1)
+    for write in writes:
+        GuardedSink(lambda batch, batch_id: write(target, batch, batch_id), policy="park", parking=parking)(rows(spark, [1, 2, 3]), 0)
+    got = settled(spark.read.parquet(os.path.join(folder, "target")), spark.read.parquet(os.path.join(folder, "parking")))
+    return sorted(r["v"] for r in got.collect())
+
+
+def test_a_parked_batch_delivered_again_is_kept_once(spark, scratch):
+    down = lambda target, batch, batch_id: failing(batch, batch_id)
+    works = lambda target, batch, batch_id: target(batch, batch_id)
+    assert parked_and_written(spark, scratch, [down, works]) == [1, 2, 3, 9]
+
+
+def test_a_write_that_fails_part_way_leaves_no_second_copy(spark, scratch):
+    def part(target, batch, batch_id):
+        target(batch.where("v < 3"), batch_id)
+        failing(batch, batch_id)
+
+    assert parked_and_written(spark, scratch, [part]) == [1, 2, 3, 9]
+
+
 def test_changelog_reads_latest_values(spark, scratch):
     log = ChangelogWriter(os.path.join(scratch, "daily"))
     log(spark.createDataFrame([("d1", 1), ("d2", 2)], "day string, n long"), 0)
@@ -130,6 +157,6 @@ def test_tweet_stream_equals_batch_and_resumes(spark, scratch):
     assert labels == {0: ("Acme", "Negative"), 2: ("Acme", "Positive"), 5: ("Unknown", "Neutral"), 6: ("Acme", "Negative")}
 
 
-def test_checkpoint_root_comes_from_the_session(spark):
+def test_shared_folder_comes_from_the_session(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert jobs.checkpoint_root(spark) == configured.rstrip("/")
+    assert shared_folder(spark) == configured.rstrip("/")

@@ -1,6 +1,6 @@
 """Warehouse writer settings (no database is started by the tests)."""
 
-from pulseboard.sources.warehouse import WarehouseConnection, WarehouseBatchSink, delete_statement, tagged
+from pulseboard.sources.warehouse import WarehouseBatchSink, WarehouseConnection, delete_statement, table_exists, tagged
 
 
 def test_options_come_from_parameters():
@@ -26,12 +26,26 @@ def test_rows_are_tagged(spark):
 
 def test_batch_sink_tags_by_query_and_batch(spark):
     calls = []
-    sink = WarehouseBatchSink(WarehouseConnection("jdbc:none"), "fact_sales", "sales", execute=lambda s, p: calls.append(p))
+    sink = WarehouseBatchSink(WarehouseConnection("jdbc:none"), "fact_sales", "sales", delete=lambda conn, spark, *what: calls.append(what))
     try:
         sink(spark.createDataFrame([(1,)], "row_id long"), 3)
     except Exception:
         pass  # no database: only the replace step is observed
-    assert calls == [["sales:3"]]
+    assert calls == [("fact_sales", "sales:3")]
+
+
+class Metadata:
+    """Stands in for the JDBC metadata of a database that stores names in upper case."""
+
+    def getTables(self, catalog, schema, name, types):
+        found = (schema, name) in {(None, "FACT_SALES"), ("WH", "FACT_TWEETS")}
+        return type("Rows", (), {"next": lambda self: found})()
+
+
+def test_a_new_table_has_nothing_to_delete():
+    assert table_exists(Metadata(), "fact_sales")
+    assert table_exists(Metadata(), "wh.fact_tweets")
+    assert not table_exists(Metadata(), "fact_tweets")
 
 
 def test_kafka_topic_options():
