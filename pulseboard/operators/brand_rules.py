@@ -6,7 +6,7 @@ underscore (Unicode included) right before or after it, or when its ``regex`` is
 found anywhere. The matching rule with the lowest priority wins, whatever the
 positions of the terms; no match gives (Unknown, Uncategorized).
 
-The rule table is data. It is validated, read once behind a row bound, and compiled
+The rule table is data. It is validated, read once, and compiled
 into a few regular expressions: the terms are split into prefix-free families and
 each family becomes one trie-shaped pattern inside a zero-width lookahead, so one
 ``regexp_extract_all`` scan of the text reports every term occurrence of that
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.functions.lookup import literal_lookup
 from pulseboard.schemas import BRAND_RULES
 
 # Rules with this priority or higher are the generic keyword fallbacks.
@@ -141,10 +142,10 @@ def matched_priority_list(lower_text: Column, rules: list[BrandRule], anywhere_o
         index = _term_priorities(rules, kind)
         if not index:
             continue
-        lookup = F.create_map(*[x for t, ps in sorted(index.items()) for x in (F.lit(t), F.array(*[F.lit(p) for p in ps]))])
+        priorities = literal_lookup(index, "array<int>")
         for family in prefix_free_families(index):
             found = F.regexp_extract_all(lower_text, F.lit(scan.replace("TERMS", trie_pattern(family))), 1)
-            parts.append(F.flatten(F.transform(found, lambda t: F.try_element_at(lookup, t))))
+            parts.append(F.flatten(F.transform(found, priorities)))
     if not anywhere_only:
         for r in rules:
             if r.regex is not None:
@@ -154,14 +155,6 @@ def matched_priority_list(lower_text: Column, rules: list[BrandRule], anywhere_o
     return F.coalesce(F.concat(*parts), F.array().cast("array<int>")) if len(parts) > 1 else F.coalesce(parts[0], F.array().cast("array<int>"))
 
 
-def _label(rule: BrandRule) -> Column:
-    return F.struct(
-        F.lit(rule.priority).cast("int").alias("priority"),
-        F.lit(rule.brand).alias("brand"),
-        F.lit(rule.category).alias("category"),
-    )
-
-
 def _no_match() -> Column:
     return F.struct(
         F.lit(None).cast("int").alias("priority"),
@@ -175,9 +168,9 @@ def first_match(lower_text: Column, rules: list[BrandRule], anywhere_only: bool
     priority) for an already lower-cased text; null when none matches."""
     if not rules:
         return F.lit(None).cast("struct<priority:int,brand:string,category:string>")
-    labels = F.create_map(*[x for r in sorted(rules, key=lambda b: b.priority) for x in (F.lit(r.priority), _label(r))])
+    labels = {str(r.priority): {"priority": r.priority, "brand": r.brand, "category": r.category} for r in rules}
     winner = F.array_min(matched_priority_list(lower_text, rules, anywhere_only))
-    return F.try_element_at(labels, winner)
+    return literal_lookup(labels, "struct<priority:int,brand:string,category:string>")(winner.cast("string"))
 
 
 def classify(text: Column, rules: list[BrandRule]) -> Column:

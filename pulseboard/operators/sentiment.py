@@ -11,18 +11,14 @@ one literal, so scoring is a per-row projection: no explode, no join, no shuffle
 it works unchanged inside a streaming query.
 """
 
-import json
-import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.functions.lookup import literal_lookup
 from pulseboard.functions.text import sentiment_label
 
-# Words per hash bucket of the compiled lexicon, about; Spark searches a map entry by entry.
-WORDS_PER_BUCKET = 4
-
 # Token pattern: runs of Unicode letters and the straight apostrophe.
 TOKEN_PATTERN = r"[\p{L}']+"
 
@@ -46,9 +42,9 @@ class Lexicon:
 
 
 def _roles(lexicon: Lexicon) -> dict:
-    """word -> (polarity, intensifier factor, negator weight), nulls where absent."""
+    """word -> p(olarity), intensifier f(actor) and n(egator) weight, nulls where absent."""
     words = set(lexicon.polarity) | set(lexicon.intensifier) | set(lexicon.negator)
-    return {w: (lexicon.polarity.get(w), lexicon.intensifier.get(w), lexicon.negator.get(w)) for w in sorted(words)}
+    return {w: {"p": lexicon.polarity.get(w), "f": lexicon.intensifier.get(w), "n": lexicon.negator.get(w)} for w in sorted(words)}
 
 
 def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
@@ -60,13 +56,7 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     """
     tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
     none = F.lit(None).cast("double")
-    roles = _roles(lexicon)
-    size = len(roles) // WORDS_PER_BUCKET + 1
-    buckets: list[dict] = [{} for _ in range(size)]
-    for word, (polarity, factor, negation) in roles.items():
-        buckets[zlib.crc32(word.encode()) % size][word] = {"p": polarity, "f": factor, "n": negation}
-    # One literal, parsed once per query however many words there are.
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,struct<p:double,f:double,n:double>>>")
+    role_of = literal_lookup(_roles(lexicon), "struct<p:double,f:double,n:double>")
     start = F.struct(
         F.lit(0.0).alias("total"),
         F.lit(0).alias("n"),
@@ -76,7 +66,7 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     )
 
     def step(acc: Column, tok: Column) -> Column:
-        role = F.try_element_at(F.get(table, (F.crc32(tok.cast("binary")) % size).cast("int")), tok)
+        role = role_of(tok)
         base = role["p"]
         factor = acc["factor1"]
         boosted = F.when(factor.isNull(), base).otherwise(
