@@ -189,6 +189,30 @@ def test_repeated_passages(spark):
     assert all(r["units"] == "x" for r in found.values())
 
 
+def test_repeats_are_found_to_the_word(spark):
+    """Against a search of all windows, for repeats that begin and end inside sentences, within one text too."""
+    rng, shared = random.Random(3), prose(6, 300)
+    made = []
+    for i in range(60):
+        parts = [prose(100 + i, 70)]
+        for _ in range(3):
+            at, n = rng.randint(0, 230), rng.choice([20, 39, 40, 41, 51, 70])
+            parts += [shared[at : at + n], prose(rng.randint(200, 10**6), rng.choice([0, 3, 45]))]
+        made.append([w for part in parts for w in part])
+    made += [["same"] * 100, made[0], made[1][5:90]]
+    seen, left = set(), []
+    for words in made:
+        gone = set()
+        for at in range(len(words) - passages.MIN_WORDS + 1):
+            window = tuple(words[at : at + passages.MIN_WORDS])
+            gone |= set(range(at, at + passages.MIN_WORDS)) if window in seen else set()
+            seen.add(window)
+        left.append([w for i, w in enumerate(words) if i not in gone])
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)], "doc_id int, text string").repartition(4)
+    found = {r["doc_id"]: r["text"].split() for r in passages.without_repeats(rows).collect()}
+    assert [found[i] for i in range(len(made))] == left
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li>menu {0}</ul></nav><div class="ad">buy</div>
         <article><header><h1>Title &amp; {0}</h1></header><p><b>First<br>line <p>Second&nbsp;{0}</p><section class="comments">no</section></article><footer>f</footer>"""
