@@ -213,6 +213,14 @@ def test_repeats_are_found_to_the_word(spark):
     assert [found[i] for i in range(len(made))] == left
 
 
+def test_words_that_never_stood_together_stay(spark):
+    """In title case too, where each word could pass for a phrase of its own."""
+    words = [w.capitalize() for w in dict.fromkeys(prose(7, 90))]
+    rows = [(1, " ".join(words)), (2, " ".join(reversed(words)))]
+    found = passages.without_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found) == rows
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li>menu {0}</ul></nav><div class="ad">buy</div>
         <article><header><h1>Title &amp; {0}</h1></header><p><b>First<br>line <p>Second&nbsp;{0}</p><section class="comments">no</section></article><footer>f</footer>"""
