@@ -40,6 +40,8 @@ STRUCTURE = set("html head body article main section div nav header footer aside
 BLOCKS = STRUCTURE | set("title p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption pre hr address summary".split())
 EMPTY = set("hr br img input meta link area base col embed source track wbr".split())
 ARTICLE = {"article", "main"}
+#: Elements that hold the main text; their names tell of the page's layout, as in class="no-sidebar".
+WRAPPERS = ARTICLE | {"html", "body"}
 #: Elements, and words in class, id and role, that name what isn't main text.
 FURNITURE = set("head nav footer aside form dialog menu button".split())
 FURNITURE_WORDS = set(
@@ -47,14 +49,28 @@ FURNITURE_WORDS = set(
     promo cookie cookies consent notice notices alert popup modal newsletter subscribe signup login share sharing social related recommended
     comment comments disqus replies pagination pager toolbar widget complementary contentinfo search""".split()
 )
+#: Words that say where furniture stands or what it is made of: "site-footer" names a footer, "has-footer" what is around one.
+PART_WORDS = set(
+    """site main global primary secondary top bottom left right header area section block box bar wrap wrapper container inner outer
+    list links link items item buttons button icons posts articles stories form widgets panel social media message""".split()
+)
 #: A class of tokens belongs to the template if it is on this part of the host's pages, and on two at least.
 TEMPLATE_SHARE = 0.5
 
 
-def element(name: str, rest: str) -> tuple[str, bool]:
-    """An element's token, and whether it is furniture by name."""
-    words = [w for found in NAMED.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w] if "=" in rest else []
-    return ".".join([name, *words]), name in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
+def names_furniture(name: str, furniture: set[str]) -> bool:
+    """Whether a whole class, id or role names furniture: by one of these words, and others only of PART_WORDS."""
+    words = set(re.findall("[a-z]+", name))
+    return not furniture.isdisjoint(words) and words <= furniture | FURNITURE_WORDS | PART_WORDS
+
+
+def element(name: str, rest: str) -> tuple[str, bool, bool]:
+    """An element's token, and whether it is furniture or a header by name."""
+    names = [x for found in NAMED.findall(rest) for x in "".join(found).lower().split()] if "=" in rest else []
+    token = ".".join([name, *(w for x in names for w in re.findall("[a-z]+", x))])
+    if name in WRAPPERS:
+        return token, False, False
+    return token, name in FURNITURE or any(names_furniture(x, FURNITURE_WORDS) for x in names), name == "header" or any(names_furniture(x, {"header"}) for x in names)
 
 
 def blocks(page: str) -> tuple[dict[str, int], list[tuple[str, bool, str]]]:
@@ -91,9 +107,9 @@ def blocks(page: str) -> tuple[dict[str, int], list[tuple[str, bool, str]]]:
         else:
             if stack[-1][0] == "head":
                 stack.pop()
-            token, furniture = element(name, tag["rest"])
+            token, furniture, header = element(name, tag["rest"])
             # A header names the page, or the article that it stands in.
-            furniture |= (name == "header" or ".header" in token) and not any(x[0] in ARTICLE for x in stack)
+            furniture |= header and not any(x[0] in ARTICLE for x in stack)
             stack.append((name, f"{stack[-1][1]}/{token}", stack[-1][2] or furniture))
             counts[stack[-1][1]] += 1
     text.append(page[at:])

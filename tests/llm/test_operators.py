@@ -229,6 +229,18 @@ def test_main_text(spark):
     assert found == {i: f"Title & {i}\n\nFirst line\n\nSecond {i}" for i in range(5)} | {9: "", 8: "plain\n\ntext"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="no-sidebar header-fixed"><div>{}</div>',
+        '<html class="menu"><body id="comments"><article class="post has-share"><p>{}</article>',
+        '<body><div class="has-sidebar"><div class="site-footer">f</div><div id="main-nav">n</div><div class="x comments">c</div><div>{}</div></div>',
+    ],
+)
+def test_layout_names_of_wrappers_leave_the_text(page):
+    assert [text for _, furniture, text in main_text.blocks(page.format("The text"))[1] if not furniture] == ["The text"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, documents):
     """Also on an empty table."""
     for docs in (documents.limit(0), documents):
