@@ -4,8 +4,8 @@ Pages of one host come from one template. Each page is read as tokens, the paths
 its structural elements, and the texts that stand in them. The tokens of a host fall
 into equivalence classes by their occurrence vectors: how often each page has them.
 Classes found on many of the host's pages make up its template, nested by their paths.
-Its slots with the same text everywhere are furniture; if it has an article, only the
-article's slots hold main text. Menus, adverts and the like are known by the names of
+Its slots with the same text on pages that otherwise differ are furniture. If a page has
+text in an article, only that is main text. Menus, adverts and the like are known by the names of
 their elements on any page.
 
 An occurrence vector is kept as its sum of hashes, so pages are counted where they
@@ -122,7 +122,7 @@ def host(url: str) -> F.Column:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of each batch by host and path: pages, occurrence vector, and the least and greatest text in that slot."""
+    """Sums of each batch by host and path: pages, occurrence vector, and the least and greatest text in that slot, and on those pages."""
     for batch in spans.slices(batches, "html"):
         sums: dict[tuple[str, str], list] = {}
         for host_name, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
@@ -130,40 +130,40 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts: dict[str, list[str]] = defaultdict(list)
             for path, _, text in found:
                 texts[path].append(text)
+            whole = xxhash.xxh64_intdigest("\n".join(text for _, furniture, text in found if not furniture)) >> 1
             own = xxhash.xxh64_intdigest(page or "")
             for path, n in [*counts.items(), ("", 1)]:
                 text = xxhash.xxh64_intdigest("\n".join(texts[path])) >> 1 if path in texts else -1
                 vector = xxhash.xxh64_intdigest(f"{own} {n}") >> 24
-                row = sums.setdefault((host_name, path), [0, 0, text, text])
-                row[:] = row[0] + 1, row[1] + vector, min(row[2], text), max(row[3], text)
+                row = sums.setdefault((host_name, path), [0, 0, text, text, whole, whole])
+                row[:] = row[0] + 1, row[1] + vector, min(row[2], text), max(row[3], text), min(row[4], whole), max(row[5], whole)
         rows = [(*key, *row) for key, row in sums.items()]
-        kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-        yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["host", "path", "pages", "vector", "least", "greatest"])
+        kinds = [pa.string(), pa.string(), *[pa.int64()] * 6]
+        yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["host", "path", "pages", "vector", "least", "greatest", "least_page", "greatest_page"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """For each host with a template: whether it has an article, and fixed, the paths of slots with one text on all pages."""
-    tokens = pages.mapInArrow(_tokens, "host string, path string, pages bigint, vector bigint, least bigint, greatest bigint")
-    tokens = tokens.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    """For each host with a template that has such: fixed, the paths of slots with one text on all pages, which differ elsewhere."""
+    sums = "pages bigint, vector bigint, least bigint, greatest bigint, least_page bigint, greatest_page bigint"
+    tokens = pages.mapInArrow(_tokens, f"host string, path string, {sums}")
+    ends = [f(x).alias(x) for f, names in ((F.min, ("least", "least_page")), (F.max, ("greatest", "greatest_page"))) for x in names]
+    tokens = tokens.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"), *ends)
     total = F.max(F.when(F.col("path") == "", F.col("pages")))
-    slot = F.struct("path", (F.col("least") == F.col("greatest")).alias("fixed"))
+    slot = F.struct("path", ((F.col("least") == F.col("greatest")) & (F.col("least_page") != F.col("greatest_page"))).alias("fixed"))
     classes = tokens.groupBy("host", "vector", "pages").agg(F.collect_list(slot).alias("slots"), total.alias("total"))
     # The class of the root path has the host's number of pages.
     classes = classes.groupBy("host").agg(F.max("total").alias("total"), F.collect_list(F.struct("pages", "slots")).alias("classes"))
     frequent = F.filter("classes", lambda c: (c["pages"] >= 2) & (c["pages"] >= TEMPLATE_SHARE * F.col("total")))
     template = classes.withColumn("slots", F.flatten(F.transform(frequent, lambda c: c["slots"])))
-    article = F.exists("slots", lambda s: s["path"].rlike(r"/(?:article|main)(?:[./]|$)"))
     fixed = F.transform(F.filter("slots", lambda s: s["fixed"]), lambda s: s["path"])
-    return template.select("host", article.alias("article"), fixed.alias("fixed")).where(F.size("slots") > 0)
+    return template.select("host", fixed.alias("fixed")).where(F.size("fixed") > 0)
 
 
-def main_blocks(page: str, article: bool | None, fixed: set[str]) -> list[str]:
-    """The blocks of main text, given the host's template; without one, the page's own elements decide."""
+def main_blocks(page: str, fixed: set[str]) -> list[str]:
+    """The blocks of main text, given the fixed slots of the host's template: those in articles, or else all that aren't furniture."""
     found = [(path, text) for path, furniture, text in blocks(page)[1] if not furniture]
     inside = [text for path, text in found if re.search(r"/(?:article|main)(?:[./]|$)", path)]
-    if inside or article:
-        return inside
-    return [text for path, text in found if path not in fixed]
+    return inside or [text for path, text in found if path not in fixed]
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -176,8 +176,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches, "html"):
-            rows = zip(*[batch.column(x).to_pylist() for x in ("html", "article", "fixed")], strict=True)
-            texts = ["\n\n".join(main_blocks(page or "", article, set(fixed or ()))) for page, article, fixed in rows]
+            rows = zip(*[batch.column(x).to_pylist() for x in ("html", "fixed")], strict=True)
+            texts = ["\n\n".join(main_blocks(page or "", set(fixed or ()))) for page, fixed in rows]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     joined = pages.join(templates(pages.select("host", "html")), "host", "left")

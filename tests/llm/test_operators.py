@@ -241,6 +241,15 @@ def test_layout_names_of_wrappers_leave_the_text(page):
     assert [text for _, furniture, text in main_text.blocks(page.format("The text"))[1] if not furniture] == ["The text"]
 
 
+def test_pages_unlike_their_hosts_template(spark):
+    """Pages without an article on a host of articles, and hosts whose pages are all copies of one."""
+    rows = [(i, "http://a.example/", f"<body><article>text {i}</article>") for i in range(4)] + [(4, "http://a.example/", "<body><div>other</div>")]
+    rows += [(i, f"http://b.example/{i}", f"<body><nav>{i}</nav><div>copy</div>") for i in range(5, 8)]
+    rows += [(i, f"http://c.example/{i}", f"<body><div>slogan</div><section>text {i}</section>") for i in range(8, 11)]
+    found = {r["page_id"]: r["text"] for r in main_text.with_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {i: "other" if i == 4 else "copy" if 5 <= i < 8 else f"text {i}" for i in range(11)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, documents):
     """Also on an empty table."""
     for docs in (documents.limit(0), documents):
