@@ -2,7 +2,8 @@
 
 Emails, IP addresses, payment cards and phone numbers have patterns that decide alone.
 Identifiers (keys, tokens, document numbers) have none. For these, labelers of three
-kinds vote on every long word with a digit: regular expressions on its form, a
+kinds vote on every long word with a digit, on numbers in groups, and on what follows a
+field name, also if it is short or holds punctuation: regular expressions on its form, a
 gazetteer of field names, and the characters before it. Expectation maximisation
 estimates how far each labeler can be trusted and how likely each span is personal,
 and a naive Bayes classifier on the span's form learns from these chances. It then
@@ -28,7 +29,6 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{8,}+"
 #: Characters before an identifier that its labelers see.
 CONTEXT = 24
 
@@ -36,6 +36,21 @@ CONTEXT = 24
 FIELDS = "token|secret|password|passwd|pwd|key|api|auth|bearer|credential|session|passport|iban|ssn|account|licen[cs]e|customer"
 PLAIN = "version|release|page|chapter|section|figure|table|year|isbn|build|item|order"
 
+#: An unbroken run of 8 characters with a digit, whose form tells much by itself.
+UNBROKEN = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{8,}+"
+#: An international account number in groups of four.
+ACCOUNT = r"(?<![A-Za-z0-9_])[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}(?![A-Za-z0-9_])){2,7}+(?:\x20[A-Z0-9]{1,3}(?![A-Za-z0-9_]))?+"
+#: What may be an identifier: account numbers and digits in groups, values of fields, and words of 8 characters with a digit, hyphens apart.
+IDENTIFIER = r"(?<![A-Za-z0-9_])(?=[!-~])(?:%s)" % "|".join(
+    [
+        ACCOUNT,
+        r"(?=[0-9])(?<![.,-])(?=(?:\x20?[0-9]){8})[0-9]{2,7}+(?:\x20[0-9]{2,7}+(?![A-Za-z0-9_])){1,8}+",
+        rf"(?<=[=:\x20\"'])(?<=[=:][\x20\"']{{0,3}})(?<=(?i:{FIELDS})[\"']?\x20{{0,2}}[=:]\x20{{0,2}}[\"']?)(?=[A-Za-z._/-]*+(?:[0-9@#$%^&*+=~]|[!?]++[A-Za-z0-9]))"
+        r"(?:[A-Za-z0-9_!@#$%^*+=?~]|[./|:-](?=[A-Za-z0-9_!@#$%^*+=?~])|&(?![A-Za-z_]{1,20}=)){4,}+",
+        r"(?<![A-Za-z0-9_]-)(?=[A-Za-z_]*+(?:-[A-Za-z_]++)*+-?[0-9])(?=(?:-?[A-Za-z0-9_]){8})[A-Za-z0-9_]++(?:-[A-Za-z0-9_]++)*+",
+    ]
+)
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
@@ -86,28 +101,37 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[of(kind, pattern) for kind, pattern in PATTERNS.items()])
 
 
+def _announced(before: Column) -> Column:
+    return F.when(before.rlike(rf"(?<![a-z])(?:{FIELDS})[^a-z]*$"), 1).when(before.rlike(rf"(?<![a-z])(?:{PLAIN})[^a-z]*$"), 0).otherwise(-1)
+
+
 def votes(span: Column) -> list[Column]:
     """What each labeler says of an identifier candidate: 1 personal, 0 not, -1 nothing."""
     value, before = span["value"], F.lower(span["before"])
     one = lambda yes, no: F.when(yes, 1).when(no, 0).otherwise(-1)
     return [
-        one(value.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), value.rlike("^[0-9]+$")),
+        one(value.rlike(f"^(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}}|{ACCOUNT})$"), value.rlike("^[0-9 -]+$")),
         one(value.rlike("[A-Za-z].*[0-9].*[A-Za-z].*[0-9]"), value.rlike("^[A-Za-z_]+[0-9]{1,4}$")),
-        one(before.rlike(rf"(?<![a-z])(?:{FIELDS})[^a-z]*$"), before.rlike(rf"(?<![a-z])(?:{PLAIN})[^a-z]*$")),
+        _announced(before),
         one(before.rlike("[=:]\\s*[\"']?$"), before.rlike("[a-z,.]\\s$")),
     ]
 
 
 def features(span: Column) -> list[Column]:
-    """The form of a candidate, each as a small number from 0."""
+    """The form of a candidate and what announces it, each as a small number from 0; -1 says nothing.
+
+    Short and grouped values look like any number, so only an account number's form or the name before them counts."""
     value = span["value"]
     share = F.length(_digits(value)) / F.length(value)
-    return [
+    unbroken = value.rlike(UNBROKEN)
+    form = [
         F.least(F.length(value) / 8, F.lit(6)).cast("int"),
         (share * 4).cast("int"),
         value.rlike("[a-z]").cast("int") + 2 * value.rlike("[A-Z]").cast("int"),
         span["before"].rlike("[\"'=:]$").cast("int"),
     ]
+    announced = F.when(unbroken, 0).when(value.rlike(ACCOUNT), 4).otherwise(_announced(F.lower(span["before"])) + 2)
+    return [*(F.when(unbroken, x).otherwise(-1) for x in form), announced]
 
 
 class Pattern(NamedTuple):
@@ -165,13 +189,16 @@ def trained(documents: DataFrame) -> SpanClassifier | None:
         return None
     seen: list[dict[int, list[float]]] = [defaultdict(lambda: [1.0, 1.0]) for _ in found[0].features]
     total = [1.0, 1.0]
+    telling = [[1.0, 1.0] for _ in seen]
     for chance, pattern in zip(chances(found), found, strict=True):
         for truth, part in ((1, chance), (0, 1 - chance)):
             total[truth] += part * pattern.count
             for feature, value in enumerate(pattern.features):
-                seen[feature][value][truth] += part * pattern.count
-    odds = math.log(total[1] / total[0])
-    return SpanClassifier(odds, tuple({v: math.log(n[1] / n[0]) - odds for v, n in sorted(x.items())} for x in seen))
+                if value >= 0:
+                    seen[feature][value][truth] += part * pattern.count
+                    telling[feature][truth] += part * pattern.count
+    odds = [math.log(n[1] / n[0]) for n in telling]
+    return SpanClassifier(math.log(total[1] / total[0]), tuple({v: math.log(n[1] / n[0]) - o for v, n in sorted(x.items())} for x, o in zip(seen, odds, strict=True)))
 
 
 def with_spans(documents: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:

@@ -138,6 +138,19 @@ def test_personal_data(spark):
     assert found[2]["spans"] == found[3]["spans"] == found[4]["spans"] == [] and found[2]["clean"] is None
 
 
+def test_grouped_and_short_secrets(spark):
+    """All numbers and passwords are made up."""
+    secrets = ["ssn: 123-45-{0}", "IBAN: DE89 3704 0044 0532 {0} 00", "password: x{0}!", "pwd = 'p$w&r-d{0}'"]
+    plain = ["since 2019-10-{0}", "a 19-year-old of {0}", "see 12 {0} 3456 there", "in 1990-{0} and", "item {0}1234 is"]
+    rows = [(i, (secrets + plain)[i % 9].format(1000 + i) + " and so on") for i in range(180)]
+    rows += [(200, "x-" * 20_000), (201, "password: " + "a." * 20_000), (202, "12 " * 20_000)]
+    found = personal_data.with_spans(spark.createDataFrame(rows, "doc_id int, text string"))
+    for r in found.where("doc_id < 200").collect():
+        expected = [re.search(r"[:=] '?(.*?)'? and so on", r["text"])[1]] if r["doc_id"] % 9 < 4 else []
+        assert [r["text"][s["start"] : s["end"]] for s in r["spans"]] == expected
+    assert found.where("doc_id >= 200 and size(spans) = 0").count() == 3
+
+
 def test_quality_measures(documents, texts):
     rows = {r["doc_id"]: r for r in quality.with_quality(documents).collect()}
     for i, text in enumerate(texts):
