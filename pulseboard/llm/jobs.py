@@ -1,4 +1,4 @@
-"""Jobs over the `documents`, `pages` and `labels` tables of a data folder.
+"""Jobs over the `documents`, `pages`, `labels` and `benchmark` tables of a data folder.
 
 Each takes a session and the folder and covers the whole table. The tokenizer files
 come from the folder that the environment variable TOKENIZER_DIR names.
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import byte_bpe, language, main_text, near_duplicates, packing, passages, personal_data, quality, toxicity
+from pulseboard.llm import byte_bpe, collocations, jaccard_join, language, main_text, near_duplicates, packing, passages, personal_data, quality, resampling, toxicity
 from pulseboard.sources.tables import table_path
 
 
@@ -80,3 +80,18 @@ def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without repeated passages, and where these were."""
     return passages.without_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of documents that each one belongs to by links between texts with mostly the same shingles."""
+    return jaccard_join.with_classes(corpus_table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(corpus_table(spark, data_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn in proportion to how much they look like the benchmark texts."""
+    return resampling.resampled(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
