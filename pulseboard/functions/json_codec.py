@@ -9,7 +9,8 @@ Typing rules, per field kind:
 * string  -- a JSON string as is, or a number's text as written; anything else is null.
 * double  -- any JSON number; a bare ``NaN`` token is accepted by the parser but
   decodes to null.
-* int     -- an integral number written without a decimal point, in int range.
+* int     -- an integral number written without a decimal point, in int range;
+  bigint likewise in its own range.
 * boolean -- only JSON ``true`` or ``false``.
 
 JSON null, a missing key or a key in the wrong case gives null for that field only.
@@ -110,8 +111,8 @@ def typed_value(v: Column, kind: str, k: Column, text: Column, key: str) -> Colu
         )
     if kind == "double":
         return F.when(_is_numeric(k) & ~_is_nan(v, k), F.try_variant_get(v, "$", "double"))
-    if kind == "int":
-        return F.when(k.isin(*_INTEGRAL_KINDS), F.try_variant_get(v, "$", "int"))
+    if kind in ("int", "bigint"):
+        return F.when(k.isin(*_INTEGRAL_KINDS), F.try_variant_get(v, "$", kind))
     if kind == "boolean":
         return F.when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
     raise ValueError(f"unknown field kind {kind!r}")

@@ -23,8 +23,10 @@ from pulseboard.operators.brand_rules import (
     UNKNOWN_CATEGORY,
 )
 from pulseboard.operators.gender import with_gender
+from pulseboard.operators.name_entries import names_by_class
 from pulseboard.operators.sizing import spread
 from pulseboard.operators.sentiment import Lexicon, sentiment_score
+from pulseboard.operators.word_senses import sense_score, sense_table
 from pulseboard.schemas import ORDER_VALUE_COLUMNS
 from pulseboard.sources.tables import read_table
 
@@ -57,6 +59,13 @@ def customer_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("row_id", "first_name_token", "gender_class", "gender_predicted")
 
 
+def customer_gender_by_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `customer_gender`, with the full name file of a detector as dictionary."""
+    orders = read_table(spark, data_dir, "order_rows").select("row_id", "customer_name")
+    names = names_by_class(read_table(spark, data_dir, "name_entries"))
+    return with_gender(orders, names).select("row_id", "first_name_token", "gender_class", "gender_predicted")
+
+
 def order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw order date with its parsed date."""
     dates = read_table(spark, data_dir, "order_rows").select("order_date").where(
@@ -187,6 +196,13 @@ def sentiment_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
 
 
+def sense_score_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of every distinct tweet text by the full lexicon, with all senses of its words."""
+    senses = sense_table(read_table(spark, data_dir, "word_senses"))
+    scored = _distinct_texts(spark, data_dir).withColumn("sentiment_score", sense_score(F.col("text"), senses))
+    return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
+
+
 def brand_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand and industry of every distinct tweet text, by the first matching rule."""
     rules = load_rules(read_table(spark, data_dir, "brand_rules"))

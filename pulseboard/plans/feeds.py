@@ -221,3 +221,23 @@ def publish_tweet_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "tweet_messages")
     write_messages(tweet_messages(read_table(spark, data_dir, "tweet_rows")), folder)
     return read_messages(spark, folder)
+
+
+def order_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows that didn't reach the topic exactly once, and delivered ones that no row stands for.
+
+    problem is foreign (delivered, but not an order row), lost (never delivered) or
+    repeated (delivered by several messages). Only row numbers are compared."""
+    feed = read_table(spark, data_dir, "order_feed")
+    delivered = decode_messages(feed, [("Row ID", "row_id", "bigint")]).where(F.col("row_id").isNotNull())
+    # Messages are counted before the join, so a row sent very often takes no more room than others.
+    delivered = delivered.groupBy("row_id").agg(
+        F.count("*").alias("copies"), F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+    )
+    known = read_table(spark, data_dir, "order_rows").select("row_id").distinct().withColumn("known", F.lit(True))
+    problem = (
+        F.when(F.col("known").isNull(), "foreign").when(F.col("copies").isNull(), "lost").when(F.col("copies") > 1, "repeated")
+    )
+    both = known.join(delivered, "row_id", "full").withColumn("problem", problem).where(F.col("problem").isNotNull())
+    copies = F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies")
+    return both.select("row_id", "problem", copies, "first_offset", "last_offset")

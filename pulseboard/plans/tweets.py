@@ -215,3 +215,34 @@ def reply_latency_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[1].alias("p90_minutes"),
         F.when(F.col("answered") > 0, F.col("_within_hour") / F.col("answered")).alias("within_hour_share"),
     )
+
+
+# Calendar days that a day's complaints are compared with.
+SPIKE_DAYS = 28
+
+
+def complaint_spikes(facts: DataFrame) -> DataFrame:
+    """Days on which a brand draws more complaints than the mean of the SPIKE_DAYS days before
+    plus three standard deviations.
+
+    Days without complaints count as 0, but have no row: a window over day numbers sums
+    what there is, and the number of days is known. The test is done in whole numbers,
+    so a count exactly on the limit is no spike."""
+    timed = facts.where(F.col("parsed_at").isNotNull()).groupBy("brand", utc_day(F.col("parsed_at")).alias("day"))
+    days = timed.agg(F.count_if(F.col("sentiment_label") == "Negative").alias("complaints"))
+    start = days.agg(F.min("day").alias("start"))
+    number = F.unix_date("day")
+    before = Window.partitionBy("brand").orderBy(number).rangeBetween(-SPIKE_DAYS, -1)
+    x = F.col("complaints")
+    total, squares = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in (x, x * x))
+    days = days.select("*", total.alias("total"), squares.alias("squares"))
+    above = SPIKE_DAYS * x - F.col("total")
+    spike = (above > 0) & (above * above > 9 * (SPIKE_DAYS * F.col("squares") - F.col("total") * F.col("total")))
+    # The start of history is one row.
+    known = days.join(F.broadcast(start), number >= F.unix_date("start") + SPIKE_DAYS)
+    return known.where(spike).select("day", "brand", "complaints", (F.col("total") / SPIKE_DAYS).alias("mean_before"))
+
+
+def brand_complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a brand draws far more complaints than in the four weeks before."""
+    return complaint_spikes(fact_tweets(spark, data_dir))

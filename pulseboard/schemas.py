@@ -64,6 +64,33 @@ POLARITY_WORDS = T.StructType([
     T.StructField("weight", T.DoubleType()),
 ])
 
+NAME_ENTRIES = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("gender_code", T.StringType()),
+    T.StructField("frequencies", T.ArrayType(T.IntegerType())),
+])
+
+WORD_SENSES = T.StructType([
+    T.StructField("sense_id", T.LongType()),
+    T.StructField("form", T.StringType()),
+    T.StructField("pos", T.StringType()),
+    T.StructField("polarity", T.DoubleType()),
+    T.StructField("intensity", T.DoubleType()),
+])
+
+DASHBOARD_CARDS = T.StructType([
+    T.StructField("card_id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("fact", T.StringType()),
+    T.StructField("aggregate", T.StringType()),
+    T.StructField("measure", T.StringType()),
+    T.StructField("grain", T.StringType()),
+    T.StructField("breakout", T.StringType()),
+    T.StructField("filter_column", T.StringType()),
+    T.StructField("filter_value", T.StringType()),
+])
+
 TABLES = {
     "order_rows": ORDER_ROWS,
     "tweet_rows": TWEET_ROWS,
@@ -72,6 +99,9 @@ TABLES = {
     "brand_rules": BRAND_RULES,
     "first_names": FIRST_NAMES,
     "polarity_words": POLARITY_WORDS,
+    "name_entries": NAME_ENTRIES,
+    "word_senses": WORD_SENSES,
+    "dashboard_cards": DASHBOARD_CARDS,
 }
 
 # Sales message fields: (JSON key, column name, kind). The keys are those the
