@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.dates import parse_tweet_timestamp, utc_day
+from pulseboard.functions.dates import month_start, parse_tweet_timestamp, utc_day
 from pulseboard.operators.brand_rules import (
     UNKNOWN_BRAND,
     load_rules,
@@ -246,3 +246,13 @@ def complaint_spikes(facts: DataFrame) -> DataFrame:
 def brand_complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a brand draws far more complaints than in the four weeks before."""
     return complaint_spikes(fact_tweets(spark, data_dir))
+
+
+def monthly_messages(facts: DataFrame) -> DataFrame:
+    """Per UTC month of parsed_at (null where there is none): messages, complaints, and the first and last offset."""
+    return facts.groupBy(month_start(utc_day(F.col("parsed_at"))).alias("month")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("sentiment_label") == "Negative").alias("complaints"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )

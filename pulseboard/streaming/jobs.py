@@ -23,7 +23,6 @@ from pulseboard.plans.facts import build_fact_sales, build_fact_tweets
 from pulseboard.plans.feeds import decode_sales_messages, decode_tweet_messages
 from pulseboard.plans.sales import sales_rollup
 from pulseboard.plans.tweets import complaint_rollup
-from pulseboard.streaming.sinks import ChangelogWriter, read_latest
 
 
 def sales_facts_from_messages(messages: DataFrame, first_names: DataFrame) -> DataFrame:
@@ -109,54 +108,65 @@ def hourly_brand_complaints(tweet_facts: DataFrame) -> DataFrame:
 
 
 class JoinedDailyTable:
-    """Keeps the day-by-day join of the two daily rollups current: after every
-    micro-batch of either stream the batch's changes are logged and the joined
-    table is rebuilt from both logs, as a new snapshot version (nothing is deleted;
-    ``read_joined`` gives the newest version). Both callbacks run in one driver
-    process, so a lock serialises the refreshes."""
+    """Keeps the day-by-day join of the two daily rollups current.
+
+    Each micro-batch brings the days that changed. They are added to the log of their
+    side and joined with the other side's rows for those days only, so the work doesn't
+    grow with history. Logs and table are partitioned by month and only ever appended to;
+    the newest row of a day counts, so a batch delivered twice changes nothing. Both
+    callbacks run in one driver process, so a lock serialises them."""
 
     def __init__(self, spark: SparkSession, sales_log: str, tweets_log: str, target: str):
-        self.spark = spark
-        self.sales = ChangelogWriter(sales_log)
-        self.tweets = ChangelogWriter(tweets_log)
-        self.target = target
+        self.spark, self.sales, self.tweets, self.target = spark, sales_log, tweets_log, target
         self._lock = threading.Lock()
+        self._version = 0
+
+    def _add(self, rows: DataFrame, path: str) -> None:
+        self._version = max(time.time_ns(), self._version + 1)
+        dated = rows.withColumn("version", F.lit(self._version)).withColumn("month", F.date_format("day", "yyyy-MM"))
+        dated.repartition("month").write.mode("append").partitionBy("month").parquet(path)
 
-    def _has_rows(self, target: str) -> bool:
+    def _latest(self, path: str, days: list) -> DataFrame | None:
+        """The newest rows of these days; null if their months have none."""
+        months = ",".join(sorted({f"{d:%Y-%m}" for d in days}))
         try:
-            self.spark.read.parquet(target).limit(1).count()
-            return True
+            rows = self.spark.read.option("basePath", path).parquet(f"{path}/month={{{months}}}")
         except AnalysisException:
-            return False
-
-    def _refresh(self) -> None:
-        if not (self._has_rows(self.sales.target) and self._has_rows(self.tweets.target)):
-            return
-        revenue = read_latest(self.spark, self.sales.target, ["day"]).select(
-            "day", "revenue", F.col("lines").alias("order_lines")
-        )
-        complaints = read_latest(self.spark, self.tweets.target, ["day"]).select("day", "tweets", "complaints")
-        joined = revenue.join(complaints, "day", "inner")
-        self._version = max(time.time_ns(), getattr(self, "_version", 0) + 1)
-        joined.write.parquet(f"{self.target.rstrip('/')}/version={self._version}")
+            return None
+        return newest_days(rows.where(F.col("day").isin(days)))
+
+    def _refresh(self, batch: DataFrame, own: str) -> None:
+        self._add(batch, own)
+        days = [r["day"] for r in batch.select("day").distinct().collect()]  # at most one row per calendar day
+        revenue, complaints = (self._latest(path, days) for path in (self.sales, self.tweets)) if days else (None, None)
+        if revenue is not None and complaints is not None:
+            revenue = revenue.select("day", "revenue", F.col("lines").alias("order_lines"))
+            self._add(revenue.join(complaints.select("day", "tweets", "complaints"), "day"), self.target)
+
+    def _take(self, batch: DataFrame, own: str) -> None:
+        batch.persist()
+        try:
+            with self._lock:
+                self._refresh(batch, own)
+        finally:
+            batch.unpersist()
 
     def sales_sink(self, batch: DataFrame, batch_id: int) -> None:
-        with self._lock:
-            self.sales(batch, batch_id)
-            self._refresh()
+        self._take(batch, self.sales)
 
     def tweets_sink(self, batch: DataFrame, batch_id: int) -> None:
-        with self._lock:
-            self.tweets(batch, batch_id)
-            self._refresh()
+        self._take(batch, self.tweets)
+
+
+def newest_days(rows: DataFrame) -> DataFrame:
+    """For each day, its row of the highest version."""
+    values = [c for c in rows.columns if c not in ("day", "month", "version")]
+    return rows.groupBy("day").agg(F.max_by(F.struct(*values), "version").alias("_v")).select("day", "_v.*")
 
 
 def read_joined(spark: SparkSession, target: str) -> DataFrame:
-    """The newest snapshot of a joined daily table."""
-    snapshots = spark.read.parquet(target)
-    newest = snapshots.agg(F.max("version").alias("version"))
-    # The newest version is one aggregate row, so broadcasting it is size-safe.
-    return snapshots.join(F.broadcast(newest), "version", "inner").drop("version")
+    """A joined daily table as of now."""
+    return newest_days(spark.read.parquet(target))
 
 
 def run_until_either_ends(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:

@@ -102,18 +102,23 @@ def test_changelog_reads_latest_values(spark, scratch):
     assert got == {"d1": 5, "d2": 2}
 
 
-def test_joined_daily_table_keeps_newest_snapshot(spark, scratch):
+def test_joined_daily_table_keeps_newest_rows(spark, scratch):
+    """Days of two months, a batch delivered twice, and an empty one."""
     table = jobs.JoinedDailyTable(
         spark, os.path.join(scratch, "s"), os.path.join(scratch, "t"), os.path.join(scratch, "joined")
     )
-    sales = "day string, revenue double, profit double, units long, lines long"
-    tw = "day string, tweets long, complaints long, positives long, mean_score double"
-    table.sales_sink(spark.createDataFrame([("d1", 10.0, 1.0, 1, 1), ("d2", 20.0, 2.0, 2, 2)], sales), 0)
-    table.tweets_sink(spark.createDataFrame([("d1", 3, 1, 1, 0.0)], tw), 0)
-    table.tweets_sink(spark.createDataFrame([("d1", 4, 2, 1, 0.0), ("d2", 1, 0, 1, 0.5)], tw), 1)
+    d1, d2, d3 = datetime.date(2017, 6, 30), datetime.date(2017, 7, 1), datetime.date(2017, 7, 2)
+    sales = "day date, revenue double, profit double, units long, lines long"
+    tw = "day date, tweets long, complaints long, positives long, mean_score double"
+    table.sales_sink(spark.createDataFrame([(d1, 10.0, 1.0, 1, 1), (d2, 20.0, 2.0, 2, 2), (d3, 5.0, 1.0, 1, 1)], sales), 0)
+    table.tweets_sink(spark.createDataFrame([(d1, 3, 1, 1, 0.0)], tw), 0)
+    for _ in range(2):
+        table.tweets_sink(spark.createDataFrame([(d1, 4, 2, 1, 0.0), (d2, 1, 0, 1, 0.5)], tw), 1)
+    table.sales_sink(spark.createDataFrame([], sales), 1)
+    table.sales_sink(spark.createDataFrame([(d1, 11.0, 1.0, 1, 2)], sales), 2)
     got = {r["day"]: (r["revenue"], r["order_lines"], r["tweets"], r["complaints"])
            for r in jobs.read_joined(spark, os.path.join(scratch, "joined")).collect()}
-    assert got == {"d1": (10.0, 1, 4, 2), "d2": (20.0, 2, 1, 0)}
+    assert got == {d1: (11.0, 2, 4, 2), d2: (20.0, 2, 1, 0)}
 
 
 def message(offset, payload):
