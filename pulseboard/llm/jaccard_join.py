@@ -10,8 +10,9 @@ of frequency, rare shingles first, and each set gets the prefix length with the
 estimated cost: entries read, and candidates left to compare.
 
 Many copies of one text would all be candidates for each other. So each set is compared
-first with two hubs, one set at each end of what shares its shingles. Pairs are counted only
-between sets that these links leave apart.
+first with two hubs, one set at each end of what shares its shingles. Only where these
+links leave sets apart that share a part of their prefixes are matches counted for all of them,
+in blocks, so that no task holds a whole large cluster.
 """
 
 from __future__ import annotations
@@ -20,16 +21,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm import spans
+from pulseboard.llm.near_duplicates import shared_counts
 from pulseboard.operators.components import components
 from pulseboard.sources.shared import saved
 
 WIDTH = 4
 #: Two sets link if SHARED_PERCENT * union <= 100 * intersection.
 SHARED_PERCENT = 85
+#: Prefixes in hash order call for one match, and one more for so many shingles of a set.
+FIRST_MATCH_EVERY = 16
+#: Sets compared in one task: at most twice so many, with twice so many shingles together.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 500_000
 
 
 def least_shared(size: np.ndarray) -> np.ndarray:
@@ -39,7 +46,7 @@ def least_shared(size: np.ndarray) -> np.ndarray:
 
 def first_matches(size: np.ndarray) -> np.ndarray:
     """Matches that prefixes in hash order are long enough for."""
-    return size // 10 + 1
+    return size // FIRST_MATCH_EVERY + 1
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,8 +98,29 @@ def _adapted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, matches = np.array(chosen, np.int64).reshape(-1, 2).T
         row = np.repeat(np.arange(len(size)), length)
         at = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length) + bounds[:-1][row]
-        columns = [shingle[at], batch.column("set_id").to_numpy()[row], size[row], matches[row]]
-        yield pa.record_batch([*map(pa.array, columns)], ["shingle", "set_id", "n", "matches"])
+        first = at - bounds[:-1][row] <= (length - matches)[row]
+        columns = [shingle[at], batch.column("set_id").to_numpy()[row], matches[row], first]
+        yield pa.record_batch([*map(pa.array, columns)], ["shingle", "set_id", "matches", "first"])
+
+
+def _compared(unit: pa.Table) -> pa.Table:
+    """Joins the sets of a unit that are linked, directly or through others here: each one with the first of its group."""
+    count = len(unit)
+    size, matches, group, ids = (unit.column(x).to_numpy() for x in ("n", "matches", "group", "set_id"))
+
+    def shared(column: str) -> np.ndarray:
+        values = unit.column(column).combine_chunks()
+        return shared_counts(values.flatten().to_numpy(), pc.list_parent_indices(values).to_numpy(), count)
+
+    link = (shared("prefix") >= np.minimum(matches[:, None], matches[None, :])) & (group[:, None] != group[None, :])
+    if link.any():
+        both = shared("shingles")
+        link &= 100 * both >= SHARED_PERCENT * (size[:, None] + size[None, :] - both)
+    np.fill_diagonal(link, True)
+    label, last = np.arange(count), None
+    while last is None or (label != last).any():
+        last, label = label, np.where(link, label[None, :], count).min(axis=1)
+    return pa.table({"a": ids[label != np.arange(count)], "b": ids[label[label != np.arange(count)]]})
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -104,13 +132,14 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def links(documents: DataFrame, prefixed: DataFrame) -> DataFrame:
     """Pairs of set ids (a, b) that join up all sets which links join, directly or through others."""
-    entries = prefixed.select("set_id", "row_id", F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
+    entries = prefixed.select("set_id", F.explode("prefix").alias("shingle"))
     common = entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("shingle")
-    least = F.expr(f"-((-{SHARED_PERCENT} * n) div 100)")
+    matches = entries.join(common, "shingle").groupBy("set_id").count()
+    sources = prefixed.groupBy("set_id").agg(F.min("row_id").alias("row_id"), F.min("n_shingles").alias("n"))
     # The smaller partner may have asked for fewer matches.
-    enough = F.col("count") >= F.floor(F.greatest(least, F.lit(1)) / 10) + 1
-    able = entries.join(common, "shingle").groupBy("set_id", "row_id", "n").count().where(enough)
-    able = able.groupBy("set_id").agg(F.min("row_id").alias("row_id")).select("row_id")
+    enough = F.expr(f"count > greatest(-((-{SHARED_PERCENT} * n) div 100), 1) div {FIRST_MATCH_EVERY}")
+    # Written down, so that Spark knows their size before it shuffles the texts.
+    able = saved(sources.join(matches, "set_id").where(enough).select("row_id"))
     sets = documents.join(able, "row_id", "left_semi").select("text").mapInArrow(_whole, "set_id bigint, n bigint, shingles array<bigint>")
     sets = saved(sets.dropDuplicates(["set_id"]))
 
@@ -118,7 +147,7 @@ def links(documents: DataFrame, prefixed: DataFrame) -> DataFrame:
     common = entries.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
     ordered = F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("entries")
     ordered = entries.join(common, "shingle").groupBy("set_id", "n").agg(ordered).where(100 * F.size("entries") >= SHARED_PERCENT * F.col("n"))
-    entries = saved(ordered.mapInArrow(_adapted, "shingle bigint, set_id bigint, n bigint, matches bigint"))
+    entries = saved(ordered.mapInArrow(_adapted, "shingle bigint, set_id bigint, matches bigint, first boolean"))
 
     ends = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
     hubs = entries.join(ends, "shingle").select("set_id", F.inline(F.array(*[F.struct(F.lit(x).alias("end"), F.col(x).alias("hub")) for x in ("low", "high")])))
@@ -126,18 +155,22 @@ def links(documents: DataFrame, prefixed: DataFrame) -> DataFrame:
     hubs = hubs.groupBy("set_id", "end").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
     near = saved(linked(hubs.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct(), sets))
 
-    groups = components(near).select(F.col("node").alias("set_id"), "component")
-    entries = entries.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component")
-    # Sets in the largest group of a shingle needn't be paired with each other.
-    largest = entries.groupBy("shingle", "group").count().groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-    entries = saved(entries.join(largest.where("groups > 1").drop("groups"), "shingle").withColumn("apart", F.col("group") != F.col("largest")).drop("largest"))
-    one, other = entries.where("apart").alias("x"), entries.alias("y")
-    once = ~F.col("y.apart") | (F.col("x.set_id") < F.col("y.set_id"))
-    sizes = SHARED_PERCENT * F.greatest("x.n", "y.n") <= 100 * F.least("x.n", "y.n")
-    pairs = one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & once & sizes)
-    pairs = pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), F.least("x.matches", "y.matches").alias("matches"))
-    pairs = pairs.groupBy("a", "b", "matches").count().where("count >= matches").select("a", "b")
-    return near.union(linked(pairs, sets))
+    # Sets that share no entry, even at the least prefix length, can't link. The rest forms clusters.
+    clusters = components(entries.where("first").join(ends, "shingle").select(F.col("set_id").alias("a"), F.col("low").alias("b")))
+    groups = components(near)
+    of = lambda table, name: table.select(F.col("node").alias("set_id"), F.col("component").alias(name))
+    members = sets.select("set_id", "n").join(of(clusters.union(clusters.select("component", "component").distinct()), "cluster"), "set_id")
+    members = saved(members.join(of(groups, "group"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id")))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
+    # Clusters that are one group already need no more links.
+    open_clusters = members.groupBy("cluster").agg(parts, F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    own, every = F.pmod(F.xxhash64("set_id"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    every = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(every, own))
+    units = members.join(open_clusters, "cluster").select("set_id", "group", "cluster", own.alias("own"), F.explode(every).alias("other"))
+    units = units.select("set_id", "group", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
+    prefixes = entries.groupBy("set_id", "matches").agg(F.collect_list("shingle").alias("prefix"))
+    compared = units.join(sets.join(prefixes, "set_id"), "set_id").groupBy("unit").applyInArrow(_compared, "a bigint, b bigint")
+    return near.union(compared)
 
 
 def with_classes(documents: DataFrame) -> DataFrame:
