@@ -16,10 +16,21 @@ from pulseboard.llm.jobs import corpus_table, tokenizer_file
 from pulseboard.llm.storage import shared_folder
 
 
-def with_text(docs: DataFrame, text: F.Column) -> DataFrame:
-    """The same columns with another text; n_chars, if there, follows it."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+def apart(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with all other columns in one, so that their names can't clash with those that a stage makes."""
+    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("others"))
+
+
+def together(rows: DataFrame, columns: list[str], text: F.Column) -> DataFrame:
+    """The columns that `apart` put away, with another text; n_chars, if there, follows it."""
+    kinds = {f.name: f.dataType for f in rows.schema["others"].dataType}
+
+    def column(name: str) -> F.Column:
+        if name in ("text", "n_chars"):
+            return text.alias(name) if name == "text" else F.length(text).cast(kinds[name]).alias(name)
+        return F.col("others").getField(name).alias(name)
+
+    return rows.select(*map(column, columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,13 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Long passages stay in the first document that has them."""
-    return with_text(passages.without_repeats(docs).select(docs.columns), F.col("text"))
+    return together(passages.without_repeats(apart(docs)), docs.columns, F.col("text"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each piece of personal data becomes the name of its kind."""
-    found = personal_data.with_spans(docs)
-    return with_text(found, personal_data.redacted(F.col("text"), F.col("spans"))).select(docs.columns)
+    found = personal_data.with_spans(apart(docs)).withColumn("text", personal_data.redacted(F.col("text"), F.col("spans")))
+    return together(found, docs.columns, F.col("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

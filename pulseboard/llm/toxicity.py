@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm import spans
+from pulseboard.sources.shared import saved
 
 BUCKETS = 1 << 20
 #: Bytes of the word beginnings that count besides whole words.
 BEGINNINGS = (3, 4, 5, 6, 7)
-#: Labelled texts learned from, at most, and the words of each of them, taken evenly from all over the text.
-TRAINING_ROWS, TRAINING_WORDS = 10_000, 300
+#: Labelled texts learned from, at most. All their words count.
+TRAINING_ROWS = 10_000
 GRADES = ("clean", "mild", "severe")
 #: From this share of telling features on, a toxic text is severe.
 SEVERE_SHARE = 0.03
@@ -67,19 +68,12 @@ def scale(words: np.ndarray) -> np.ndarray:
     return 100 / (words + 20)
 
 
-def fit(features: list[np.ndarray], words: np.ndarray, toxic: np.ndarray, steps: int = 300) -> OrdinalModel:
-    """Learns weights and thresholds by gradient descent. Without a toxic or without a clean text, every text is clean."""
-    nothing = OrdinalModel(np.zeros(BUCKETS + 1, np.float32), np.array([30.0, 30.0]))
+def fit(features: list[np.ndarray], words: np.ndarray, toxic: np.ndarray, odds: np.ndarray, steps: int = 300) -> OrdinalModel:
+    """Learns weights and thresholds by gradient descent, from the telling features of each text and its number of words.
+
+    `odds` are the log-odds of each bucket. Without a toxic or without a clean text, every text is clean."""
     if not len(features) or toxic.all() or not toxic.any():
-        return nothing
-    counts = np.zeros((2, BUCKETS + 1))
-    for found, bad in zip(features, toxic, strict=True):
-        counts[int(bad), np.unique(found)] += 1
-    odds = np.log((counts[1] + 0.5) / (toxic.sum() + 1)) - np.log((counts[0] + 0.5) / ((~toxic).sum() + 1))
-    # Only features that speak for toxicity count, and only if several texts have them.
-    telling = (odds > 1) & (counts[1] >= 3)
-    telling[BUCKETS] = False
-    features = [x[telling[x]] for x in features]
+        return OrdinalModel(np.zeros(BUCKETS + 1, np.float32), np.array([30.0, 30.0]))
     row = np.repeat(np.arange(len(features)), [len(x) for x in features])
     bucket = np.concatenate(features)
     share = np.bincount(row, minlength=len(features)) / np.maximum(words, 1)
@@ -118,18 +112,38 @@ def trained(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     some = lambda toxic: given.where(f"toxic {toxic} 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
     chosen = some(">").union(some("="))
 
+    texts = saved(documents.select("doc_id", "text").join(chosen, "doc_id").select("text", (F.col("toxic") > 0).alias("toxic")))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In how many toxic and clean texts each bucket occurs; the last row counts the texts."""
+        for batch in spans.slices(batches):
+            found, first, last = hashed_features(batch.column("text"))
+            sums = np.zeros((2, BUCKETS + 1), np.int64)
+            for bad, a, b in zip(batch.column("toxic").to_pylist(), first, last, strict=True):
+                sums[int(bad), np.unique(np.append(found[a:b], BUCKETS))] += 1
+            some = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([pa.array(x) for x in (some, sums[1, some], sums[0, some])], ["bucket", "toxic", "clean"])
+
+    counts = texts.mapInArrow(counted, "bucket bigint, toxic bigint, clean bigint").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # Only features that several toxic texts have can tell. At most one row for each bucket.
+    table = counts.where((F.col("toxic") >= 3) | (F.col("bucket") == BUCKETS)).toArrow()
+    bucket, bad, good = (table.column(x).to_numpy() for x in ("bucket", "toxic", "clean"))
+    total = {"toxic": bad[bucket == BUCKETS].sum(), "clean": good[bucket == BUCKETS].sum()}
+    odds = np.zeros(BUCKETS + 1)
+    odds[bucket] = np.log((bad + 0.5) / (total["toxic"] + 1)) - np.log((good + 0.5) / (total["clean"] + 1))
+    odds[BUCKETS] = 0
+    # Only features that speak for toxicity count.
+    telling = documents.sparkSession.sparkContext.broadcast(odds > 1)
+
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches):
             found, first, last = hashed_features(batch.column("text"))
-            every = np.maximum(1, -(-(last - first) // TRAINING_WORDS))
-            parts = [found[a:b:n].astype("<i4").tobytes() for a, b, n in zip(first, last, every, strict=True)]
-            yield pa.record_batch([pa.array(parts, pa.binary()), batch.column("toxic").cast(pa.int64())], ["features", "toxic"])
+            told = [x[telling.value[x]] for x in (found[a:b].reshape(-1) for a, b in zip(first, last, strict=True))]
+            yield pa.record_batch([pa.array([x.astype("<i4").tobytes() for x in told], pa.binary()), pa.array(last - first), batch.column("toxic")], ["features", "words", "toxic"])
 
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
-    table = texts.mapInArrow(featured, "features binary, toxic bigint").toArrow()  # bounded by TRAINING_ROWS
+    table = texts.mapInArrow(featured, "features binary, words bigint, toxic boolean").toArrow()  # what is telling in TRAINING_ROWS texts
     features = [np.frombuffer(x, "<i4").astype(np.int64) for x in table.column("features").to_pylist()]
-    words = np.array([len(x) // (len(BEGINNINGS) + 1) for x in features])
-    return fit(features, words, table.column("toxic").to_numpy() > 0)
+    return fit(features, table.column("words").to_numpy(), table.column("toxic").to_numpy(), odds)
 
 
 def judged(texts: pa.Array, model: OrdinalModel) -> tuple[np.ndarray, np.ndarray]:

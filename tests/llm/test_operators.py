@@ -264,7 +264,11 @@ def test_pages_unlike_their_hosts_template(spark):
 
 
 def test_pipeline_stages_keep_the_columns(spark, documents):
-    """Also on an empty table."""
+    """Also on an empty table, and with columns named like those that the stages make."""
+    named = documents.selectExpr("*", "doc_id + 7 AS spans", "'b' AS base_spans", "doc_id AS removed", "1 AS others", "2 AS row_id")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        left = stage(spark, named, "").select("doc_id", "spans", "base_spans", "removed", "others", "row_id").collect()
+        assert left and all(tuple(r)[1:] == (r["doc_id"] + 7, "b", r["doc_id"], 1, 2) for r in left)
     for docs in (documents.limit(0), documents):
         for _, stage in corpus_pipeline.STAGES[1:-1]:
             left = stage(spark, docs, "")
