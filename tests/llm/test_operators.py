@@ -275,3 +275,24 @@ def test_pipeline_stages_keep_the_columns(spark, documents):
             assert left.columns == docs.columns
             assert left.count() <= docs.count()
     assert corpus_pipeline.pack(spark, documents.limit(0), "").count() == 0
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        # Made-up pages with an advert, buttons and the like in the article.
+        '<body><article><h1>Title</h1><button>Share this</button><p class="advert">buy<p>One <span class="ad">buy</span>two, and so on</p><menu><li>m</menu></article>',
+        '<body><article><h1>Title</h1><div class="ad-slot-2">buy</div><p>One two, and so on</p><div class="cookie-law-info">c</div><section id="user-comments">no</section></article>',
+        '<body><article class="card"><p>Read on</p></article><div id="content"><h1>Title</h1><p>One two, and so on</p><ul><li><a href="/">Other page</a></ul></div>',
+        '<body><article class="comment">First!</article><article><h1>Title</h1><ul><li class="ad"><p>buy</p><li>One two, and so on</ul></article>',
+    ],
+)
+def test_furniture_in_and_around_the_main_text(page):
+    assert main_text.main_blocks(page, None, set()) == ["Title", "One two, and so on"]
+
+
+def test_main_text_does_not_hang_on_the_article_element(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    plain = pages.withColumn("html", F.regexp_replace("html", "(</?)article", "$1div"))
+    texts = [{r["page_id"]: r["text"] for r in main_text.with_main_text(x).collect()} for x in (pages, plain)]
+    assert texts[0] == texts[1] and all(texts[0].values())
