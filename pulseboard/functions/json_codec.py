@@ -109,6 +109,8 @@ def typed_value(v: Column, kind: str, k: Column, text: Column, key: str) -> Colu
             .when(k.isin(*_INTEGRAL_KINDS) & (F.try_variant_get(v, "$", "bigint") != 0), v.cast("string"))
             .when(_is_numeric(k) & ~_is_nan(v, k), number_as_written(text, key))
         )
+    if kind == "number":
+        return F.when(_is_numeric(k) & ~_is_nan(v, k), number_as_written(text, key))
     if kind == "double":
         return F.when(_is_numeric(k) & ~_is_nan(v, k), F.try_variant_get(v, "$", "double"))
     if kind in ("int", "bigint"):
