@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm import spans
 from pulseboard.llm.passages import row_id
+from pulseboard.operators.components import components
 from pulseboard.sources.shared import saved
 
 WIDTH = 5
@@ -29,6 +30,8 @@ BANDS = 32
 SHARED_PERCENT = 75
 #: Candidate sets compared at once: at most so many, with so many shingles together.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 500_000
+#: Sets of a large cluster that all its blocks are compared with, on average.
+HUBS = 16
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,27 +80,6 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), batch.column("row_id"), pa.array(counts), pa.array(set_ids(values, bounds), mask=counts == 0), lists], ["doc_id", "row_id", "n_shingles", "set_id", "bands"])
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """The smallest node that each node of `edges` (a, b) reaches: node, component. Nodes without another have no row.
-
-    Alternates two steps that hang the neighbours of a node on the smallest of them, until
-    only stars are left. Each is a grouped minimum and a join, so a node with very many
-    neighbours is summed before the shuffle and split by the join."""
-    edges, last = saved(edges.where("a <> b").distinct()), None
-    while True:
-        both = edges.union(edges.select("b", "a")).toDF("a", "b")
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        down = larger.where("a <> b").distinct()
-        least = down.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        edges = saved(smaller.union(least).distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == last:
-            return edges.toDF("node", "component")
-        last = state
-
-
 def shared_counts(values: np.ndarray, row: np.ndarray, sets: int) -> np.ndarray:
     """How many values each pair of sets shares, as a square matrix."""
     order = np.argsort(values, kind="stable")
@@ -141,21 +123,74 @@ def _linked(values: list[np.ndarray], ids: np.ndarray) -> pa.RecordBatch:
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compares the sets of each unit; whole units follow one another and are taken together while they are small."""
-    values, ids, last = [], [], None
+    values, ids, seen, last = [], [], set(), None
     for batch in spans.slices(batches):
         found, bounds = shingle_sets(batch.column("text"))
         own = set_ids(found, bounds)
         for i, unit in enumerate(batch.column("unit").to_pylist()):
             if unit != last and (len(values) >= BLOCK_SETS or sum(map(len, values)) >= BLOCK_SHINGLES):
                 yield _linked(values, np.array(ids))
-                values, ids = [], []
+                values, ids, seen = [], [], set()
             last = unit
+            if own[i] in seen:
+                continue
+            seen.add(own[i])
             values.append(found[bounds[i] : bounds[i + 1]].copy())
             ids.append(own[i])
     if len(values) > 1:
         yield _linked(values, np.array(ids))
 
 
+def block_count() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES))
+
+
+def every(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def block_units(members: DataFrame) -> DataFrame:
+    """Where the sets of `members` (row_id, set_id, cluster, n) are compared first: row_id, unit.
+
+    A cluster is cut into blocks. A few of its sets, chosen by hash, go to all blocks, so
+    that what is alike in different blocks is joined up through them."""
+    blocks = members.groupBy("cluster").agg(block_count().alias("blocks"), F.count("*").alias("sets"))
+    hub = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("set_id", F.lit("hub")), "sets") < HUBS)
+    places = F.when(hub, every("blocks")).otherwise(F.array(F.pmod(F.xxhash64("set_id"), "blocks")))
+    return members.join(blocks, "cluster").select("row_id", "cluster", F.explode(places).alias("block")).select("row_id", F.xxhash64("cluster", "block").alias("unit"))
+
+
+def remaining_units(members: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Where sets of large clusters are compared that the first links left apart: row_id, unit.
+
+    Only sets in a band (set_id, band) with another group of `groups` (node, component) can
+    still link to one. Those in the largest group of their cluster are joined up already, so
+    only the others are compared with all."""
+    large = members.groupBy("cluster").agg(block_count().alias("blocks")).where("blocks > 1").select("cluster")
+    grouped = members.join(large, "cluster").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = saved(grouped.select("row_id", "set_id", "cluster", "n", F.coalesce("component", "set_id").alias("group")))
+    held = bands.join(grouped.select("set_id", "group"), "set_id")
+    mixed = held.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("band")
+    apart = grouped.join(held.join(mixed, "band").select("set_id").distinct(), "set_id")
+
+    sizes = apart.groupBy("cluster", "group").agg(F.count("*").alias("sets"))
+    largest = sizes.groupBy("cluster").agg(F.max_by("group", F.struct("sets", "group")).alias("largest"))
+    apart = saved(apart.join(largest, "cluster").withColumn("loose", F.col("group") != F.col("largest")))
+    blocks = apart.groupBy("cluster").agg(block_count().alias("blocks"))
+    loose_blocks = apart.where("loose").groupBy("cluster").agg(block_count().alias("loose_blocks"))
+    own, own_loose = F.pmod(F.xxhash64("set_id"), "blocks"), F.pmod(F.xxhash64("set_id"), "loose_blocks")
+    pair = lambda a, b: F.struct(a.alias("loose_block"), b.alias("block"))
+    with_all = F.transform(every("loose_blocks"), lambda x: pair(x, own))
+    places = F.when(F.col("loose"), F.array_union(with_all, F.transform(every("blocks"), lambda x: pair(own_loose, x)))).otherwise(with_all)
+    units = apart.join(blocks, "cluster").join(loose_blocks, "cluster").select("row_id", "cluster", F.explode(places).alias("place"))
+    return units.select("row_id", F.xxhash64("cluster", "place.loose_block", "place.block").alias("unit"))
+
+
+def compared(candidates: DataFrame) -> DataFrame:
+    """Links (a, b) of set ids that join up all linked sets of each unit of `candidates` (unit, text)."""
+    return candidates.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links, "a bigint, b bigint")
+
+
 def with_groups(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id, kept, row_id and first for each row of `documents` (doc_id, text; other columns are ignored).
 
@@ -165,8 +200,9 @@ def with_groups(documents: DataFrame) -> DataFrame:
     and links with nothing. Rows with the same text are always in one group. Rows
     without a doc_id take part, but don't name a group unless no other row can.
 
-    Candidate sets form clusters. A large cluster is cut into blocks, and each two
-    blocks are compared in a task of their own, so no task holds a whole hot cluster."""
+    Candidate sets form clusters. A large cluster is compared in blocks, so no task holds
+    a whole hot cluster. The texts sent grow with its size, and beyond that only with the
+    sets that these comparisons leave apart from the cluster's largest group."""
     documents = documents.select("doc_id", "text", row_id().alias("row_id"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     sketched = saved(documents.mapInArrow(_sketched, f"doc_id {kind}, row_id bigint, n_shingles bigint, set_id bigint, bands array<bigint>"))
@@ -175,20 +211,14 @@ def with_groups(documents: DataFrame) -> DataFrame:
     clusters = components(bands.join(first, "band").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
 
     stars = clusters.union(clusters.select("component", "component").distinct()).toDF("set_id", "cluster")
-    sources = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    sources = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("row_id").alias("row_id"), F.first("n_shingles").alias("n"))
     members = saved(stars.join(sources, "set_id"))
-    blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), "blocks")
-    pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own))
-    units = (
-        members.join(blocks, "cluster")
-        .select("doc_id", "cluster", own.alias("own"), F.explode(pairs).alias("other"))
-        .select("doc_id", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
-    )
     # A merge join at every size: the candidates are a fixed share of all documents.
-    candidates = documents.drop("row_id").join(units.hint("merge"), documents["doc_id"].eqNullSafe(units["doc_id"])).select("unit", "text")
-    links = candidates.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links, "a bigint, b bigint")
+    links = saved(compared(documents.join(block_units(members).hint("merge"), "row_id").select("unit", "text")))
     groups = components(links)
+    units = saved(remaining_units(members, bands, groups))
+    if not units.isEmpty():
+        groups = components(links.union(compared(documents.join(units, "row_id").select("unit", "text"))))
 
     # Rows without shingles get a group of their own, spread over all partitions.
     alone = F.coalesce("set_id", F.xxhash64("doc_id"))

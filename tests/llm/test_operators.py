@@ -52,14 +52,20 @@ def shingle_set(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicate_groups_are_exact(documents, texts):
-    sets = [shingle_set(t) for t in texts]
-    group = list(range(len(texts)))
-    for a in range(len(texts)):
+def linked_groups(sets: list[set]) -> list[int]:
+    """The smallest place that each set reaches over links, from all pairs."""
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
+    return group
+
+
+def test_near_duplicate_groups_are_exact(documents, texts):
+    sets = [shingle_set(t) for t in texts]
+    group = linked_groups(sets)
     rows = {r["doc_id"]: r for r in near_duplicates.with_groups(documents).collect()}
     assert [rows[i]["component_id"] for i in range(len(texts))] == group
     assert [rows[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
@@ -68,6 +74,33 @@ def test_near_duplicate_groups_are_exact(documents, texts):
     assert sorted(r["doc_id"] for r in left.collect()) == [i for i, g in enumerate(group) if i == g]
 
 
+def test_groups_of_a_cluster_in_many_blocks(spark, monkeypatch):
+    """Copies from near to far of one text, some linked only through others, with blocks far smaller than the cluster."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 6)
+    monkeypatch.setattr(near_duplicates, "HUBS", 2)
+    base, made = prose(11, 150), []
+    for i in range(150):
+        rng, copy = random.Random(i), list(base)
+        for at in rng.sample(range(150), i % 9):
+            copy[at] = f"edit{i}"
+        made.append(" ".join(copy))
+    group = linked_groups([shingle_set(t) for t in made])
+    assert 3 < len(set(group)) < 100
+    rows = spark.createDataFrame([*enumerate(made)], "doc_id int, text string").repartition(3)
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.with_groups(rows).collect()} == dict(enumerate(group))
+
+
+def test_texts_sent_grow_with_the_cluster(spark):
+    """All of a cluster that its hubs join up is sent about once, and never again."""
+    for n in (5_000, 50_000):
+        members = spark.range(n).selectExpr("id AS row_id", "id AS set_id", "0L AS cluster", "100L AS n")
+        assert n <= near_duplicates.block_units(members).count() <= 1.2 * n
+    groups, bands = spark.range(1, n).selectExpr("id AS node", "0L AS component"), spark.range(n).selectExpr("id AS set_id", "id % 3 AS band")
+    assert near_duplicates.remaining_units(members, bands, groups).isEmpty()
+    # Ten sets that nothing has linked yet meet all others once.
+    assert n <= near_duplicates.remaining_units(members, bands, groups.where("node >= 10")).count() <= 1.2 * n
+
+
 def test_rows_that_share_an_id_are_told_apart(spark):
     one, other = " ".join(prose(1)), " ".join(prose(2))
     rows = [(0, one, "a"), (1, one, "b"), (1, other, "c"), (1, other, "d"), (None, one, "e"), (None, " ".join(prose(3)), "f"), (None, None, "g"), (None, None, "h"), (1, "", "i")]
