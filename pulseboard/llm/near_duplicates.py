@@ -160,16 +160,19 @@ def block_units(members: DataFrame) -> DataFrame:
     return members.join(blocks, "cluster").select("row_id", "cluster", F.explode(places).alias("block")).select("row_id", F.xxhash64("cluster", "block").alias("unit"))
 
 
-def remaining_units(members: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
+def remaining_units(members: DataFrame, sketched: DataFrame, groups: DataFrame) -> DataFrame:
     """Where sets of large clusters are compared that the first links left apart: row_id, unit.
 
-    Only sets in a band (set_id, band) with another group of `groups` (node, component) can
-    still link to one. Those in the largest group of their cluster are joined up already, so
-    only the others are compared with all."""
+    Clusters that are one group of `groups` (node, component) need no more links. In others,
+    only sets in a band of `sketched` (row_id, bands) with another group can still link to
+    one. Those in the largest group of their cluster are joined up already, so only the
+    others are compared with all."""
     large = members.groupBy("cluster").agg(block_count().alias("blocks")).where("blocks > 1").select("cluster")
     grouped = members.join(large, "cluster").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = saved(grouped.select("row_id", "set_id", "cluster", "n", F.coalesce("component", "set_id").alias("group")))
-    held = bands.join(grouped.select("set_id", "group"), "set_id")
+    several = grouped.groupBy("cluster").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("cluster")
+    # One row of each set has its bands, however many copies there are.
+    held = grouped.join(several, "cluster").join(sketched.select("row_id", "bands"), "row_id").select("set_id", "group", F.explode("bands").alias("band"))
     mixed = held.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("band")
     apart = grouped.join(held.join(mixed, "band").select("set_id").distinct(), "set_id")
 
@@ -216,7 +219,7 @@ def with_groups(documents: DataFrame) -> DataFrame:
     # A merge join at every size: the candidates are a fixed share of all documents.
     links = saved(compared(documents.join(block_units(members).hint("merge"), "row_id").select("unit", "text")))
     groups = components(links)
-    units = saved(remaining_units(members, bands, groups))
+    units = saved(remaining_units(members, sketched, groups))
     if not units.isEmpty():
         groups = components(links.union(compared(documents.join(units, "row_id").select("unit", "text"))))
 

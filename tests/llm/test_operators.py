@@ -95,10 +95,10 @@ def test_texts_sent_grow_with_the_cluster(spark):
     for n in (5_000, 50_000):
         members = spark.range(n).selectExpr("id AS row_id", "id AS set_id", "0L AS cluster", "100L AS n")
         assert n <= near_duplicates.block_units(members).count() <= 1.2 * n
-    groups, bands = spark.range(1, n).selectExpr("id AS node", "0L AS component"), spark.range(n).selectExpr("id AS set_id", "id % 3 AS band")
-    assert near_duplicates.remaining_units(members, bands, groups).isEmpty()
+    groups, sketched = spark.range(1, n).selectExpr("id AS node", "0L AS component"), spark.range(n).selectExpr("id AS row_id", "array(id % 3, 7L) AS bands")
+    assert near_duplicates.remaining_units(members, sketched, groups).isEmpty()
     # Ten sets that nothing has linked yet meet all others once.
-    assert n <= near_duplicates.remaining_units(members, bands, groups.where("node >= 10")).count() <= 1.2 * n
+    assert n <= near_duplicates.remaining_units(members, sketched, groups.where("node >= 10")).count() <= 1.2 * n
 
 
 def test_rows_that_share_an_id_are_told_apart(spark):
