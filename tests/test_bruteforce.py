@@ -206,17 +206,20 @@ def test_arrival_lags_within_rank_tolerance(spark, sf001):
 
 
 def test_approx_distinct_within_tolerance(spark, sf001):
-    for job, exact_fn, col, cap in [
-        (sales.approx_distinct_customers_daily, None, "customers", "lines"),
-        (tweets.approx_distinct_authors_daily, None, "authors", "tweets"),
+    from pulseboard.functions.dates import parse_tweet_timestamp, utc_day
+
+    orders = sales._dated_orders(spark, sf001).select(F.col("parsed_date").alias("day"), F.col("customer_name").alias("who"))
+    inbound = spark.read.parquet(os.path.join(sf001, "tweet_rows.parquet")).where("inbound")
+    authors = inbound.select(utc_day(parse_tweet_timestamp(F.col("created_at"))).alias("day"), F.col("author_id").alias("who"))
+    for job, people, col, cap in [
+        (sales.approx_distinct_customers_daily, orders, "customers", "lines"),
+        (tweets.approx_distinct_authors_daily, authors, "authors", "tweets"),
     ]:
-        rows = job(spark, sf001).collect()
-        assert rows and all(r[col] <= r[cap] for r in rows)
-    orders = sales._dated_orders(spark, sf001).where("parsed_date IS NOT NULL AND customer_name IS NOT NULL")
-    exact = {r["d"]: r["n"] for r in orders.groupBy(F.col("parsed_date").alias("d")).agg(F.countDistinct("customer_name").alias("n")).collect()}
-    approx = {r["day"]: r["customers"] for r in sales.approx_distinct_customers_daily(spark, sf001).collect()}
-    close = sum(1 for d, n in exact.items() if abs(approx[d] - n) <= 0.05 * n)
-    assert close >= 0.95 * len(exact)
+        found = {r["day"]: r for r in job(spark, sf001).collect()}
+        assert found and all(r[col] <= r[cap] for r in found.values())
+        exact = people.dropna().groupBy("day").agg(F.countDistinct("who").alias("n")).collect()
+        close = sum(abs(found[r["day"]][col] - r["n"]) <= 0.05 * r["n"] for r in exact)
+        assert close >= 0.95 * len(exact)
 
 
 def test_shipped_rules_are_clean(spark, sf001):
