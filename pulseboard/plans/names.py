@@ -24,11 +24,14 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     def cut(i: Column) -> Column:
         return F.concat(F.substring(form, F.lit(1), i - 1), F.substring(form, i + 1, F.length(form)))
 
+    # A name has a row for each of its letters here, far more than Spark expects. So these tables
+    # are joined by a shuffle: broadcast, they would all pass through the driver.
     at_position = names.select("form", F.explode(F.transform(positions, lambda i: F.xxhash64(cut(i), i))).alias("key"))
     shortened = names.select("form", F.explode(F.array_distinct(F.transform(positions, lambda i: F.xxhash64(cut(i))))).alias("key"))
     other = at_position.withColumnRenamed("form", "other_form")
-    replaced = at_position.join(other, "key").where(F.col("form") < F.col("other_form"))
-    inserted = shortened.join(names.select(F.col("form").alias("other_form"), F.xxhash64("form").alias("key")), "key")
+    replaced = at_position.join(other.hint("merge"), "key").where(F.col("form") < F.col("other_form"))
+    whole = names.select(F.col("form").alias("other_form"), F.xxhash64("form").alias("key"))
+    inserted = shortened.join(whole.hint("merge"), "key")
     # Different texts may share a digest.
     return replaced.unionByName(inserted).where(F.levenshtein("form", "other_form") == 1).select("form", "other_form")
 
@@ -37,9 +40,9 @@ def match_names(orders: DataFrame) -> DataFrame:
     """Pairs of customer names that differ as written and by one character at most as compared, with the orders under each."""
     names = orders.withColumn("form", compared(F.col("customer_name"))).where(F.col("form") != "")
     names = saved(names.groupBy(F.col("customer_name").alias("name"), "form").agg(F.count_distinct("order_id").alias("orders")))
-    others = names.select(F.col("name").alias("other_name"), F.col("form").alias("other_form"), F.col("orders").alias("other_orders"))
+    others = names.select(F.col("name").alias("other_name"), F.col("form").alias("other_form"), F.col("orders").alias("other_orders")).hint("merge")
     same = names.join(others, names["form"] == others["other_form"]).where(F.col("name") < F.col("other_name"))
-    near = one_edit_apart(names.select("form").distinct()).join(names, "form").join(others, "other_form")
+    near = one_edit_apart(names.select("form").distinct()).join(names.hint("merge"), "form").join(others, "other_form")
     pairs = same.withColumn("edits", F.lit(0)).unionByName(near.withColumn("edits", F.lit(1)))
     ends = F.array_sort(F.array(F.struct("name", "orders"), F.struct(F.col("other_name").alias("name"), F.col("other_orders").alias("orders"))))
     low, high = (F.col("ends")[i] for i in (0, 1))

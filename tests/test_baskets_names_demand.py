@@ -42,6 +42,13 @@ def test_name_matches_on_made_up_names(spark):
     assert len(found) == len(set(found)) and set(found) == plain_matches(lines)
 
 
+def test_name_matches_broadcast_no_names(spark):
+    """A broadcast would pass every letter of every name through the driver."""
+    lines = spark.createDataFrame([("Ann Lee", "o1"), ("Anm Lee", "o2")], "customer_name string, order_id string")
+    plan = names.match_names(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_name_matches(spark, scale):
     lines = [tuple(r) for r in read_table(spark, data_dir(scale), "order_rows").select("customer_name", "order_id").collect()]
