@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm import spans
@@ -37,6 +37,8 @@ SHARED_PERCENT = 85
 FIRST_MATCH_EVERY = 16
 #: Sets compared in one task: at most twice so many, with twice so many shingles together.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 500_000
+#: Words of 64 bits, a power of two, that mark the rows a join will need.
+MARK_WORDS = 1 << 18
 
 
 def least_shared(size: np.ndarray) -> np.ndarray:
@@ -61,14 +63,22 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _prefixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in spans.slices(batches):
-        values, bounds, ids = shingle_sets(batch.column("text"))
+        _, bounds, ids = shingle_sets(batch.column("text"))
         sizes = np.diff(bounds)
-        length = np.where(sizes > 0, np.minimum(sizes - least_shared(sizes) + first_matches(sizes), sizes), 0)
+        yield pa.record_batch([batch.column("doc_id"), batch.column("row_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0)], ["doc_id", "row_id", "n_shingles", "set_id"])
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of the prefixes in hash order. Equal sets of a slice give theirs once, which thins out large groups of copies."""
+    for batch in spans.slices(batches):
+        values, bounds, ids = shingle_sets(batch.column("text"))
+        sizes, once = np.diff(bounds), np.zeros(len(ids), bool)
+        once[np.unique(ids, return_index=True)[1]] = True
+        length = np.where(once, np.minimum(sizes - least_shared(sizes) + first_matches(sizes), sizes), 0)
         inside = np.arange(len(values)) - np.repeat(bounds[:-1], sizes) < np.repeat(length, sizes)
-        prefixes = lists(values[inside], np.concatenate([[0], np.cumsum(length)]))
-        yield pa.record_batch([batch.column("doc_id"), batch.column("row_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0), prefixes], ["doc_id", "row_id", "n_shingles", "set_id", "prefix"])
+        yield pa.record_batch([pa.array(np.repeat(ids, length)), pa.array(values[inside].view(np.int64))], ["set_id", "shingle"])
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,40 +133,63 @@ def _compared(unit: pa.Table) -> pa.Table:
     return pa.table({"a": ids[label != np.arange(count)], "b": ids[label[label != np.arange(count)]]})
 
 
+def among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `column`, a 64-bit hash, is in that of `wanted`, and a few others.
+
+    Put before a join, this keeps large rows without a partner out of its shuffle. All tasks
+    get the marks, which have a fixed size however many rows are wanted."""
+    word, bit = F.col(column).bitwiseAND(F.lit(MARK_WORDS - 1)).alias("word"), f"cast(shiftrightunsigned({column}, 58) as int)"
+    marks = wanted.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("marks"))
+    return rows.select("*", word).join(F.broadcast(marks), "word").where(f"getbit(marks, {bit}) = 1").drop("word", "marks")
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of `pairs` (a, b) whose whole sets are alike enough."""
-    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+    sets = among(sets, "set_id", pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
+
+    def side(x: str) -> DataFrame:
+        return pairs.join(sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")), x)
+
+    both = side("a").join(side("b"), ["a", "b"]).withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
     return both.where(100 * F.col("shared") >= SHARED_PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
-def links(documents: DataFrame, prefixed: DataFrame) -> DataFrame:
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """The entries (set_id, shingle) whose shingle another set has too, with the least and the greatest set that has it: low, high.
+
+    A window sends each entry once; a join with the shared shingles would send it twice."""
+    same = Window.partitionBy("shingle")
+    return entries.withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)}).where("low <> high")
+
+
+def links(documents: DataFrame, described: DataFrame) -> DataFrame:
     """Pairs of set ids (a, b) that join up all sets which links join, directly or through others."""
-    entries = prefixed.select("set_id", F.explode("prefix").alias("shingle"))
-    common = entries.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("shingle")
-    matches = entries.join(common, "shingle").groupBy("set_id").count()
-    sources = prefixed.groupBy("set_id").agg(F.min("row_id").alias("row_id"), F.min("n_shingles").alias("n"))
+    entries = documents.select("text").mapInArrow(_prefixes, "set_id bigint, shingle bigint")
+    matches = shared_entries(entries).groupBy("set_id").count()
+    sources = described.groupBy("set_id").agg(F.min("row_id").alias("row_id"), F.min("n_shingles").alias("n"))
     # The smaller partner may have asked for fewer matches.
     enough = F.expr(f"count > greatest(-((-{SHARED_PERCENT} * n) div 100), 1) div {FIRST_MATCH_EVERY}")
-    # Written down, so that Spark knows their size before it shuffles the texts.
+    # Written down, as the marks and the join both read them.
     able = saved(sources.join(matches, "set_id").where(enough).select("row_id"))
-    sets = documents.join(able, "row_id", "left_semi").select("text").mapInArrow(_whole, "set_id bigint, n bigint, shingles array<bigint>")
-    sets = saved(sets.dropDuplicates(["set_id"]))
+    # Rows may repeat. Their texts take less room in a shuffle than their shingles.
+    # Spark would move a semi join below the marks, and shuffle all texts.
+    texts = among(documents, "row_id", able).join(able, "row_id").dropDuplicates(["row_id"]).select("text")
+    sets = saved(texts.mapInArrow(_whole, "set_id bigint, n bigint, shingles array<bigint>"))
 
     entries = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
-    common = entries.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    common = entries.withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).where("times > 1")
     ordered = F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("entries")
-    ordered = entries.join(common, "shingle").groupBy("set_id", "n").agg(ordered).where(100 * F.size("entries") >= SHARED_PERCENT * F.col("n"))
+    ordered = common.groupBy("set_id", "n").agg(ordered).where(100 * F.size("entries") >= SHARED_PERCENT * F.col("n"))
     entries = saved(ordered.mapInArrow(_adapted, "shingle bigint, set_id bigint, matches bigint, first boolean"))
 
-    ends = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    hubs = entries.join(ends, "shingle").select("set_id", F.inline(F.array(*[F.struct(F.lit(x).alias("end"), F.col(x).alias("hub")) for x in ("low", "high")])))
+    hubs = shared_entries(entries).select("set_id", F.inline(F.array(*[F.struct(F.lit(x).alias("end"), F.col(x).alias("hub")) for x in ("low", "high")])))
     hubs = hubs.where("set_id <> hub").groupBy("set_id", "end", "hub").count()
     hubs = hubs.groupBy("set_id", "end").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    near = saved(linked(hubs.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct(), sets))
+    pairs = saved(hubs.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
+    near = saved(linked(pairs, sets))
 
     # Sets that share no entry, even at the least prefix length, can't link. The rest forms clusters.
-    clusters = components(entries.where("first").join(ends, "shingle").select(F.col("set_id").alias("a"), F.col("low").alias("b")))
+    clusters = components(shared_entries(entries).where("first").select(F.col("set_id").alias("a"), F.col("low").alias("b")))
     groups = components(near)
     of = lambda table, name: table.select(F.col("node").alias("set_id"), F.col("component").alias(name))
     members = sets.select("set_id", "n").join(of(clusters.union(clusters.select("component", "component").distinct()), "cluster"), "set_id")
@@ -164,13 +197,14 @@ def links(documents: DataFrame, prefixed: DataFrame) -> DataFrame:
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
     # Clusters that are one group already need no more links.
     open_clusters = members.groupBy("cluster").agg(parts, F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    unsettled = saved(members.join(open_clusters, "cluster").select("set_id", "group", "cluster", "blocks"))
+    prefixes = entries.join(unsettled, "set_id", "left_semi").groupBy("set_id", "matches").agg(F.collect_list("shingle").alias("prefix"))
+    whole = unsettled.join(among(sets, "set_id", unsettled), "set_id").join(prefixes, "set_id")
     own, every = F.pmod(F.xxhash64("set_id"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
     every = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(every, own))
-    units = members.join(open_clusters, "cluster").select("set_id", "group", "cluster", own.alias("own"), F.explode(every).alias("other"))
-    units = units.select("set_id", "group", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
-    prefixes = entries.groupBy("set_id", "matches").agg(F.collect_list("shingle").alias("prefix"))
-    compared = units.join(sets.join(prefixes, "set_id"), "set_id").groupBy("unit").applyInArrow(_compared, "a bigint, b bigint")
-    return near.union(compared)
+    units = whole.select("set_id", "n", "shingles", "matches", "prefix", "group", "cluster", own.alias("own"), F.explode(every).alias("other"))
+    units = units.withColumn("unit", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))).drop("cluster", "own", "other")
+    return near.union(units.groupBy("unit").applyInArrow(_compared, "a bigint, b bigint"))
 
 
 def with_classes(documents: DataFrame) -> DataFrame:
@@ -182,11 +216,11 @@ def with_classes(documents: DataFrame) -> DataFrame:
     but don't name a class unless no other row can."""
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    prefixed = saved(documents.mapInArrow(_prefixed, f"doc_id {kind}, row_id bigint, n_shingles bigint, set_id bigint, prefix array<bigint>"))
-    groups = components(links(documents, prefixed)).select(F.col("node").alias("set_id"), "component")
-    rows = prefixed.where("n_shingles > 0").select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
+    described = saved(documents.mapInArrow(_described, f"doc_id {kind}, row_id bigint, n_shingles bigint, set_id bigint"))
+    groups = components(links(documents, described)).select(F.col("node").alias("set_id"), "component")
+    rows = described.where("n_shingles > 0").select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
     # Written down, so that the join can split the rows of a very large class.
     rows = saved(rows.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
     names = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    alone = prefixed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return rows.join(names, "component").select("doc_id", "n_shingles", "component_id").union(alone)

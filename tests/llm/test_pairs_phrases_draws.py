@@ -56,6 +56,19 @@ def test_longer_prefixes_where_shingles_are_common():
     assert jaccard_join.prefix_length(1, np.array([2])) == (1, 1)
 
 
+def test_joins_shuffle_little(spark, capsys):
+    """Entries are sent once to find who shares them, and rows that a join doesn't need hardly at all."""
+    entries = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 9), (3, 9)], "set_id bigint, shingle bigint")
+    shared = jaccard_join.shared_entries(entries)
+    shared.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, shared.collect())) == [(1, 7, 1, 2), (2, 7, 1, 2)]
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("row_id"))
+    wanted = rows.where("id % 20 = 0")
+    kept = {r["id"] for r in jaccard_join.among(rows, "row_id", wanted).collect()}
+    assert kept >= set(range(0, 20_000, 20)) and len(kept) < 1_100
+
+
 def phrase_table(texts: list[tuple], min_count: int) -> dict:
     found = collections.Counter()
     for lang, text in texts:
